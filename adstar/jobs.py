@@ -10,7 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adstar.operators import analytics as A
+from adstar.operators import fields as FLD
 from adstar.operators import normalize as N
+from adstar.operators import quality as Q
 from adstar.operators import reports as R
 from adstar.sources.raw import RawTables
 
@@ -87,3 +90,207 @@ def device_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def per_campaign_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.per_campaign(_window(spark, data_dir)[1])
+
+
+# --- Field parsers over the raw tables ------------------------------------------
+
+
+
+def parse_targeting_criteria(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FLD.parse_targeting_criteria(RawTables.from_dir(spark, data_dir).campaigns)
+
+
+def canonical_event_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FLD.canonical_event_ids(RawTables.from_dir(spark, data_dir).events)
+
+
+def parse_event_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FLD.parse_event_timestamps(RawTables.from_dir(spark, data_dir).events)
+
+
+def campaign_id_from_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FLD.campaign_ids_from_names(RawTables.from_dir(spark, data_dir).events)
+
+
+def scan_event_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = RawTables.from_dir(spark, data_dir, with_lines=True)
+    users = N.normalize_users(raw.users)
+    campaigns = N.normalize_campaigns(raw.campaigns)
+    return N.normalize_event_lines(raw.event_lines, users, campaigns).table
+
+
+# --- Data quality -----------------------------------------------------------------
+
+def _raw_dict(raw: RawTables) -> dict[str, DataFrame]:
+    out = {"raw_campaigns": raw.campaigns, "raw_users": raw.users, "raw_ad_events": raw.events}
+    if raw.event_lines is not None:
+        out["ad_event_lines"] = raw.event_lines
+    return out
+
+
+def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = RawTables.from_dir(spark, data_dir)
+    return Q.check_primary_keys(raw.campaigns, raw.users, raw.events)
+
+
+def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = RawTables.from_dir(spark, data_dir)
+    return Q.check_foreign_keys(raw.events, N.normalize_users(raw.users),
+                                N.normalize_campaigns(raw.campaigns))
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.check_not_null(_raw_dict(RawTables.from_dir(spark, data_dir)))
+
+
+def check_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = RawTables.from_dir(spark, data_dir)
+    return Q.check_domains(raw.campaigns, raw.users, raw.events)
+
+
+def check_parse_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = RawTables.from_dir(spark, data_dir, with_lines=True)
+    return Q.check_parse_errors(raw.campaigns, raw.users, raw.events, raw.event_lines)
+
+
+def duplicate_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.duplicate_event_report(RawTables.from_dir(spark, data_dir).events)
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.late_arrival_report(star_schema(spark, data_dir).events)
+
+
+def click_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.click_consistency_check(star_schema(spark, data_dir).events.table)
+
+
+def out_of_flight_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    star = star_schema(spark, data_dir)
+    return Q.out_of_flight_events(star.events.table, star.campaigns.table)
+
+
+def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.raw_column_profile(_raw_dict(RawTables.from_dir(spark, data_dir, with_lines=True)))
+
+
+def advertiser_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = RawTables.from_dir(spark, data_dir)
+    return Q.advertiser_name_variants(N.normalize_campaigns(raw.campaigns).table)
+
+
+# --- Analytics ----------------------------------------------------------------------
+
+def events_with_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    star, window = _window(spark, data_dir)
+    return A.events_with_campaigns(window, star.campaigns.table)
+
+
+def events_with_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    star, window = _window(spark, data_dir)
+    return A.events_with_users(window, star.users.table)
+
+
+def campaign_lifetime_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    star = star_schema(spark, data_dir)
+    return A.campaign_lifetime_stats(star.events.table, star.campaigns.table)
+
+
+def interest_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = RawTables.from_dir(spark, data_dir)
+    users = N.normalize_users(raw.users)
+    return A.interest_popularity(N.normalize_user_interests(users).table, users.table)
+
+
+def targeting_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    star = star_schema(spark, data_dir)
+    return A.targeting_compliance(star.events.table, star.users.table, star.interests.table,
+                                  star.campaigns.table)
+
+
+def interest_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
+    star, window = _window(spark, data_dir)
+    return A.interest_ctr(window, star.interests.table)
+
+
+def audience_demographics_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
+    star, window = _window(spark, data_dir)
+    return A.audience_demographics_ctr(window, star.users.table)
+
+
+def reach_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.reach_frequency(_window(spark, data_dir)[1])
+
+
+def user_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    return A.user_sessions(star_schema(spark, data_dir).events.table, gap_minutes)
+
+
+def weekly_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.weekly_retention_cohorts(star_schema(spark, data_dir).events.table)
+
+
+def impression_frequency_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.impression_frequency_per_day(star_schema(spark, data_dir).events.table)
+
+
+def ctr_rollup_device_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    star, window = _window(spark, data_dir)
+    return A.ctr_rollup_device_location(window, star.users.table)
+
+
+def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.conversion_funnel(star_schema(spark, data_dir).events.table)
+
+
+def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    star = star_schema(spark, data_dir)
+    return A.user_activity_summary(star.events.table, star.users.table)
+
+
+def daily_spend_anomalies(spark: SparkSession, data_dir: str, threshold: float = 3.0) -> DataFrame:
+    return A.daily_spend_anomalies(star_schema(spark, data_dir).events.table, threshold)
+
+
+def daily_campaign_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.daily_campaign_stats(star_schema(spark, data_dir).events.table)
+
+
+def hourly_device_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.hourly_device_ctr(star_schema(spark, data_dir).events.table)
+
+
+def rolling_7day_campaign_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.rolling_7day_campaign_ctr(star_schema(spark, data_dir).events.table)
+
+
+def top_campaigns_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    star, window = _window(spark, data_dir)
+    return A.top_campaigns_per_location(window, star.campaigns.table)
+
+
+def advertiser_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    star = star_schema(spark, data_dir)
+    return A.advertiser_monthly_spend(star.events.table, star.campaigns.table)
+
+
+def campaign_roi(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.campaign_roi(star_schema(spark, data_dir).events.table)
+
+
+def bid_cost_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.bid_cost_margin(star_schema(spark, data_dir).events.table)
+
+
+def click_latency_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.click_latency_by_device(star_schema(spark, data_dir).events.table)
+
+
+def budget_pacing(spark: SparkSession, data_dir: str, anchor: str = R.DEFAULT_ANCHOR) -> DataFrame:
+    star = star_schema(spark, data_dir)
+    return A.budget_pacing(star.events.table, star.campaigns.table, anchor)
+
+
+def remaining_budget_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    star = star_schema(spark, data_dir)
+    return A.remaining_budget_reconciliation(star.events.table, star.campaigns.table)

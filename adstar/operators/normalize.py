@@ -313,3 +313,27 @@ def normalize_all(raw) -> StarSchema:
     interests = normalize_user_interests(users)
     events = normalize_ad_events(raw.events, users, campaigns)
     return StarSchema(campaigns, users, interests, events)
+
+
+def normalize_event_lines(lines: DataFrame, users: Normalized, campaigns: Normalized) -> Normalized:
+    """Unparsed event lines to ``AdEvents`` rows, found by each file's header.
+
+    A line whose field count differs from its header's is rejected; the other
+    fields follow the rules of :func:`normalize_ad_events`, including the
+    parent check, with (file, line number) as the order among copies.
+    """
+    from adstar.sources.event_lines import split_event_lines
+
+    split = split_event_lines(lines)
+    shape = first_failure(
+        (F.col("n_header").isNull(), "file has no header line"),
+        (F.col("n_fields") != F.col("n_header"), "field count differs from header"),
+    )
+    checked = split.withColumn("_shape", shape)
+    parsed = parse_event_rows(checked.where(F.col("_shape").isNull()))
+    accepted, field_rejects = accept_events(parsed, users.table, campaigns.table)
+    rejected = (checked.where(F.col("_shape").isNotNull())
+                .select(*SOURCE, F.col("_shape").alias("reason"))
+                .unionByName(field_rejects))
+    texts = split.select(*SOURCE, "line")
+    return Normalized(accepted, texts.join(rejected, SOURCE, "inner"), EVENT_COLUMNS)

@@ -118,15 +118,18 @@ e_typed AS (
            CASE WHEN regexp_full_match(AdRevenue, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(AdRevenue AS DECIMAL(18,6)) END AS AdRevenue
     FROM e_text
 ),
-e_ok AS (
+e_fields_ok AS (
     SELECT e.*
     FROM e_typed AS e
     WHERE e.EventID IS NOT NULL AND e.UserID IS NOT NULL AND e.CampaignID IS NOT NULL
       AND e.Timestamp IS NOT NULL AND length(e.Device) <= 10
       AND e.BidAmount IS NOT NULL AND e.AdCost IS NOT NULL AND e.AdRevenue IS NOT NULL
       AND (NOT e.has_click_time OR e.ClickTimestamp IS NOT NULL)
-      AND e.UserID IN (SELECT UserID FROM users)
-      AND e.CampaignID IN (SELECT CampaignID FROM campaigns)
+),
+e_ok AS (
+    SELECT * FROM e_fields_ok
+    WHERE UserID IN (SELECT UserID FROM users)
+      AND CampaignID IN (SELECT CampaignID FROM campaigns)
 ),
 ad_events_src AS (
     SELECT * EXCLUDE (rn, has_click_time)
@@ -134,6 +137,9 @@ ad_events_src AS (
           FROM e_ok) AS ranked
     WHERE rn = 1
 ),
+ad_events_won AS (
+    SELECT * FROM ad_events_src
+),
 ad_events AS (
     SELECT EventID, UserID, CampaignID, CAST(Timestamp AS TIMESTAMP) AS Timestamp, Device,
            BidAmount, AdCost, WasClicked, CAST(ClickTimestamp AS TIMESTAMP) AS ClickTimestamp, AdRevenue

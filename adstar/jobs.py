@@ -9,12 +9,17 @@ the star schema and cut the window; nothing is collected to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adstar.operators import analytics as A
 from adstar.operators import fields as FLD
 from adstar.operators import normalize as N
 from adstar.operators import quality as Q
 from adstar.operators import reports as R
+from adstar.plans import incremental as INC
+from adstar.plans import load as L
+from adstar.plans import suite as S
+from adstar.sources import warehouse as W
 from adstar.sources.raw import RawTables
 
 
@@ -52,8 +57,10 @@ def normalize_ad_events(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- Reporting window and reports --------------------------------------------
 
 def latest_events(spark: SparkSession, data_dir: str, anchor: str = R.DEFAULT_ANCHOR,
-                  months: int = R.DEFAULT_MONTHS) -> DataFrame:
-    return _window(spark, data_dir, anchor, months)[1]
+                  months: int = R.DEFAULT_MONTHS, table: str = S.WINDOW_TABLE) -> DataFrame:
+    """Cut the reporting window and save it as table ``ad_events_latest``."""
+    events = star_schema(spark, data_dir).events.table
+    return S.save_window(spark, events, table, anchor, months)
 
 
 def campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -294,3 +301,88 @@ def budget_pacing(spark: SparkSession, data_dir: str, anchor: str = R.DEFAULT_AN
 def remaining_budget_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     star = star_schema(spark, data_dir)
     return A.remaining_budget_reconciliation(star.events.table, star.campaigns.table)
+
+
+# --- Jobs that write ------------------------------------------------------------------
+#
+# Each run writes under a fresh folder below the session's storage root
+# (``spark.checkpoint.dir``, else the SQL warehouse directory).
+
+
+def load_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the raw dataset into the four tables and report rows written."""
+    root = W.job_folder(spark, "load_dataset")
+    result = L.load_dataset(spark, RawTables.from_dir(spark, data_dir), root)
+    return L.load_summary(spark, result)
+
+
+def save_latest_events(spark: SparkSession, data_dir: str, table: str = S.WINDOW_TABLE) -> DataFrame:
+    """Save the reporting window as table ``ad_events_latest``."""
+    return S.save_window(spark, star_schema(spark, data_dir).events.table, table)
+
+
+def report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the window once, write the seven reports as CSV, drop the window."""
+    star = star_schema(spark, data_dir)
+    out_dir = W.job_folder(spark, "report_suite")
+    rows = S.run_report_suite(spark, star.events.table, star.campaigns.table,
+                              star.users.table, out_dir)
+    return S.suite_summary(spark, rows)
+
+
+def adhoc_sql(spark: SparkSession, data_dir: str, sql: str = S.DEFAULT_ADHOC_SQL) -> DataFrame:
+    """Run analyst SQL over the star schema and the reporting window."""
+    star = star_schema(spark, data_dir)
+    tables = {"Campaigns": star.campaigns.table, "Users": star.users.table,
+              "UsersInterests": star.interests.table, "AdEvents": star.events.table}
+    return S.adhoc_sql(spark, tables, R.latest_events(star.events.table), sql)
+
+
+def upsert_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply every campaign extract in file-name order to a stored table."""
+    raw = RawTables.from_dir(spark, data_dir)
+    return INC.upsert_campaigns(spark, raw.campaigns, W.job_folder(spark, "upsert_campaigns"))
+
+
+def incremental_event_load(spark: SparkSession, data_dir: str, files_per_step: int = 16) -> DataFrame:
+    """Append event deliveries in file-name order, skipping stored EventIDs."""
+    raw = RawTables.from_dir(spark, data_dir)
+    users = N.normalize_users(raw.users).table
+    campaigns = N.normalize_campaigns(raw.campaigns).table
+    return INC.incremental_event_load(spark, raw.events, users, campaigns,
+                                      W.job_folder(spark, "incremental_event_load"), files_per_step)
+
+
+def incremental_report_refresh(spark: SparkSession, data_dir: str, files_per_step: int = 16) -> DataFrame:
+    """Refresh the seven window reports delivery by delivery; one row per
+    report with its final row count."""
+    raw = RawTables.from_dir(spark, data_dir)
+    users = N.normalize_users(raw.users).table
+    campaigns = N.normalize_campaigns(raw.campaigns).table
+    reports = INC.incremental_report_refresh(
+        spark, raw.events, users, campaigns, W.job_folder(spark, "incremental_report_refresh"),
+        files_per_step)
+    counts = [reports[name].agg(F.count(F.lit(1)).alias("rows"))
+              .select(F.lit(name).alias("report"), "rows") for name in R.REPORT_ORDER]
+    out = counts[0]
+    for df in counts[1:]:
+        out = out.unionByName(df)
+    return out
+
+
+def events_by_day_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store AdEvents partitioned by event date; events stored per date."""
+    events = star_schema(spark, data_dir).events.table
+    stored = L.write_events_by_day(events, W.job_folder(spark, "events_by_day_table"))
+    return stored.groupBy("event_date").agg(F.count(F.lit(1)).alias("events"))
+
+
+def cascade_delete(spark: SparkSession, data_dir: str, user_ids=(1,), campaign_ids=(1,)) -> DataFrame:
+    """Load the dataset, delete the given users and campaigns with every row
+    that refers to them, and report rows left per table.  By default it
+    removes user 1 and campaign 1."""
+    root = W.job_folder(spark, "cascade_delete")
+    L.load_dataset(spark, RawTables.from_dir(spark, data_dir), root)
+    rows = L.cascade_delete(spark, W.Warehouse(spark, root), user_ids, campaign_ids)
+    return spark.createDataFrame([(name, rows[name]) for name in L.LOAD_ORDER],
+                                 "table_name string, rows_left bigint")

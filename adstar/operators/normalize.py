@@ -78,6 +78,7 @@ def pick_rows(df: DataFrame, keys: list[str], order: list[str], values: list[str
 # --- Campaigns ---------------------------------------------------------------
 
 CAMPAIGN_COLUMNS = tuple(f.name for f in CAMPAIGNS.fields)
+CAMPAIGNS_SCHEMA = CAMPAIGNS
 
 
 def parse_campaign_rows(raw: DataFrame) -> DataFrame:
@@ -206,6 +207,7 @@ def normalize_user_interests(users: Normalized) -> Normalized:
 # --- Impressions -------------------------------------------------------------
 
 EVENT_COLUMNS = tuple(f.name for f in AD_EVENTS.fields)
+AD_EVENTS_SCHEMA = AD_EVENTS
 
 
 def parse_event_rows(raw: DataFrame) -> DataFrame:

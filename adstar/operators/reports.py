@@ -60,28 +60,39 @@ def per_campaign(window: DataFrame) -> DataFrame:
     )
 
 
-def campaign_performance(window: DataFrame, top: int = 5) -> DataFrame:
-    """Top campaigns by click-through rate (clicks / impressions × 100,
-    rounded half up to 4 places); campaigns without clicks are left out and
-    ties go to the lower CampaignID."""
-    per = (window.groupBy("CampaignID")
-           .agg(F.count(F.lit(1)).alias("impressions"),
-                F.count_if("WasClicked").alias("clicks"))
-           .where(F.col("clicks") > 0))
-    ranked = per.select("CampaignID",
-                        F.round(rate("clicks", "impressions"), 4).alias("ClickThroughRate"))
+def per_user(window: DataFrame) -> DataFrame:
+    """Clicks and revenue of every user with rows."""
+    return window.groupBy("UserID").agg(
+        F.count_if("WasClicked").alias("clicks"),
+        F.sum("AdRevenue").alias("revenue"))
+
+
+def per_device(window: DataFrame) -> DataFrame:
+    """Impressions and clicks per exact device spelling."""
+    return window.groupBy("Device").agg(
+        F.count(F.lit(1)).alias("impressions"),
+        F.count_if("WasClicked").alias("clicks"))
+
+
+def per_location(user_totals: DataFrame, users: DataFrame) -> DataFrame:
+    """Revenue per exact user-location spelling, from per-user totals."""
+    return (user_totals.join(users.select("UserID", "Location"), "UserID")
+            .groupBy("Location").agg(F.sum("revenue").cast(TOTAL).alias("revenue")))
+
+
+# Each report below is finished from partial totals (per campaign, user,
+# location or device).  The window reports compute those totals from the
+# window; an incremental refresh keeps them up to date instead.
+
+def campaign_performance_from(campaign_totals: DataFrame, top: int = 5) -> DataFrame:
+    ranked = (campaign_totals.where(F.col("clicks") > 0)
+              .select("CampaignID",
+                      F.round(rate("clicks", "impressions"), 4).alias("ClickThroughRate")))
     return ranked.orderBy(F.desc("ClickThroughRate"), F.asc("CampaignID")).limit(top)
 
 
-def cost_efficiency(window: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Unweighted means of per-campaign CPC (spend / clicks) and CPM
-    (spend / impressions × 1000) by target location, over campaigns with at
-    least one click.  Locations group ignoring case and accents."""
-    per = (window.groupBy("CampaignID")
-           .agg(F.count(F.lit(1)).alias("impressions"),
-                F.count_if("WasClicked").alias("clicks"),
-                F.sum("AdCost").alias("spend"))
-           .where(F.col("clicks") > 0)
+def cost_efficiency_from(campaign_totals: DataFrame, campaigns: DataFrame) -> DataFrame:
+    per = (campaign_totals.where(F.col("clicks") > 0)
            .select("CampaignID",
                    rate("spend", "clicks", 1.0).alias("CPC"),
                    rate("spend", "impressions", 1000.0).alias("CPM")))
@@ -96,53 +107,97 @@ def cost_efficiency(window: DataFrame, campaigns: DataFrame) -> DataFrame:
             .orderBy(F.asc("AVG_CPC"), F.desc("AVG_CPM"), F.asc("TargetLocation")))
 
 
-def advertiser_spending(window: DataFrame, campaigns: DataFrame, top: int = 5) -> DataFrame:
-    """Top advertisers by exact total ad cost; names group ignoring case and
-    accents and ties go to the smaller label."""
-    spend = window.groupBy("CampaignID").agg(F.sum("AdCost").alias("TotalSpending"))
-    by_spelling = (spend.join(campaigns.select("CampaignID", "AdvertiserName"), "CampaignID")
+def advertiser_spending_from(campaign_totals: DataFrame, campaigns: DataFrame,
+                             top: int = 5) -> DataFrame:
+    by_spelling = (campaign_totals.select("CampaignID", "spend")
+                   .join(campaigns.select("CampaignID", "AdvertiserName"), "CampaignID")
                    .groupBy("AdvertiserName")
-                   .agg(F.sum("TotalSpending").cast(TOTAL).alias("TotalSpending")))
+                   .agg(F.sum("spend").cast(TOTAL).alias("TotalSpending")))
     grouped = regroup(by_spelling, "AdvertiserName", ["TotalSpending"])
     return grouped.orderBy(F.desc("TotalSpending"), F.asc("AdvertiserName")).limit(top)
 
 
-def regional_analysis(window: DataFrame, users: DataFrame) -> DataFrame:
-    """Exact ad revenue (clicked or not) per user location, highest first."""
-    per_user = window.groupBy("UserID").agg(F.sum("AdRevenue").alias("TotalRevenue"))
-    by_spelling = (per_user.join(users.select("UserID", "Location"), "UserID")
-                   .groupBy("Location")
-                   .agg(F.sum("TotalRevenue").cast(TOTAL).alias("TotalRevenue")))
+def regional_analysis_from(location_totals: DataFrame) -> DataFrame:
+    by_spelling = location_totals.select("Location", F.col("revenue").cast(TOTAL).alias("TotalRevenue"))
     grouped = regroup(by_spelling, "Location", ["TotalRevenue"])
     return grouped.orderBy(F.desc("TotalRevenue"), F.asc("Location"))
 
 
+def user_engagement_from(user_totals: DataFrame, top: int = 10) -> DataFrame:
+    clicks = (user_totals.where(F.col("clicks") > 0)
+              .select("UserID", F.col("clicks").alias("TotalClicks")))
+    return clicks.orderBy(F.desc("TotalClicks"), F.asc("UserID")).limit(top)
+
+
+def budget_consumption_from(campaign_totals: DataFrame, campaigns: DataFrame,
+                            share: str = "0.8") -> DataFrame:
+    joined = (campaign_totals.select("CampaignID", F.col("spend").cast(TOTAL).alias("TotalSpending"))
+              .join(campaigns.select("CampaignID", "Budget"), "CampaignID"))
+    return (joined.where(F.col("TotalSpending") > F.col("Budget") * F.lit(Decimal(share)))
+            .select("CampaignID", "TotalSpending", "Budget"))
+
+
+def device_performance_from(device_totals: DataFrame) -> DataFrame:
+    grouped = regroup(device_totals.select("Device", "impressions", "clicks"), "Device",
+                      ["impressions", "clicks"])
+    return (grouped.where(F.col("clicks") > 0)
+            .select("Device", F.round(rate("clicks", "impressions"), 4).alias("ClickThroughRate")))
+
+
+def campaign_performance(window: DataFrame, top: int = 5) -> DataFrame:
+    """Top campaigns by click-through rate (clicks / impressions × 100,
+    rounded half up to 4 places); campaigns without clicks are left out and
+    ties go to the lower CampaignID."""
+    totals = (window.groupBy("CampaignID")
+              .agg(F.count(F.lit(1)).alias("impressions"),
+                   F.count_if("WasClicked").alias("clicks")))
+    return campaign_performance_from(totals, top)
+
+
+def cost_efficiency(window: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Unweighted means of per-campaign CPC (spend / clicks) and CPM
+    (spend / impressions × 1000) by target location, over campaigns with at
+    least one click.  Locations group ignoring case and accents."""
+    totals = (window.groupBy("CampaignID")
+              .agg(F.count(F.lit(1)).alias("impressions"),
+                   F.count_if("WasClicked").alias("clicks"),
+                   F.sum("AdCost").alias("spend")))
+    return cost_efficiency_from(totals, campaigns)
+
+
+def advertiser_spending(window: DataFrame, campaigns: DataFrame, top: int = 5) -> DataFrame:
+    """Top advertisers by exact total ad cost; names group ignoring case and
+    accents and ties go to the smaller label."""
+    totals = window.groupBy("CampaignID").agg(F.sum("AdCost").alias("spend"))
+    return advertiser_spending_from(totals, campaigns, top)
+
+
+def regional_analysis(window: DataFrame, users: DataFrame) -> DataFrame:
+    """Exact ad revenue (clicked or not) per user location, highest first.
+    Revenue is summed per user before the join to users."""
+    totals = window.groupBy("UserID").agg(F.sum("AdRevenue").alias("revenue"))
+    return regional_analysis_from(per_location(totals, users))
+
+
 def user_engagement(window: DataFrame, top: int = 10) -> DataFrame:
     """Users with the most clicks; ties go to the lower UserID."""
-    clicks = (window.where(F.col("WasClicked"))
-              .groupBy("UserID").agg(F.count(F.lit(1)).alias("TotalClicks")))
-    return clicks.orderBy(F.desc("TotalClicks"), F.asc("UserID")).limit(top)
+    totals = (window.where(F.col("WasClicked"))
+              .groupBy("UserID").agg(F.count(F.lit(1)).alias("clicks")))
+    return user_engagement_from(totals, top)
 
 
 def budget_consumption(window: DataFrame, campaigns: DataFrame,
                        share: str = "0.8") -> DataFrame:
     """Campaigns whose exact spend in the window is strictly above ``share``
     of their whole budget."""
-    spend = window.groupBy("CampaignID").agg(F.sum("AdCost").alias("TotalSpending"))
-    joined = spend.join(campaigns.select("CampaignID", "Budget"), "CampaignID")
-    return (joined.where(F.col("TotalSpending") > F.col("Budget") * F.lit(Decimal(share)))
-            .select("CampaignID", "TotalSpending", "Budget"))
+    totals = window.groupBy("CampaignID").agg(F.sum("AdCost").alias("spend"))
+    return budget_consumption_from(totals, campaigns, share)
 
 
 def device_performance(window: DataFrame) -> DataFrame:
     """Click-through rate per device (grouped ignoring case and accents),
     rounded half up to 4 places; devices without clicks are absent."""
-    by_spelling = window.groupBy("Device").agg(
-        F.count(F.lit(1)).alias("impressions"),
-        F.count_if("WasClicked").alias("clicks"))
-    grouped = regroup(by_spelling, "Device", ["impressions", "clicks"])
-    return (grouped.where(F.col("clicks") > 0)
-            .select("Device", F.round(rate("clicks", "impressions"), 4).alias("ClickThroughRate")))
+    return device_performance_from(per_device(window))
 
 
 # The seven window reports, in the order the report suite runs them.
@@ -153,6 +208,21 @@ REPORT_ORDER = (
 )
 
 
+def reports_from_totals(campaign_totals: DataFrame, user_totals: DataFrame,
+                        location_totals: DataFrame, device_totals: DataFrame,
+                        campaigns: DataFrame) -> dict[str, DataFrame]:
+    """All seven reports finished from partial totals, in suite order."""
+    return {
+        "campaign_performance": campaign_performance_from(campaign_totals),
+        "cost_efficiency": cost_efficiency_from(campaign_totals, campaigns),
+        "advertiser_spending": advertiser_spending_from(campaign_totals, campaigns),
+        "regional_analysis": regional_analysis_from(location_totals),
+        "user_engagement": user_engagement_from(user_totals),
+        "budget_consumption": budget_consumption_from(campaign_totals, campaigns),
+        "device_performance": device_performance_from(device_totals),
+    }
+
+
 def window_reports(window: DataFrame, campaigns: DataFrame, users: DataFrame) -> dict[str, DataFrame]:
     """All seven reports over one window, keyed by name in suite order."""
     return {

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adstar.operators import analytics as A
+from adstar.operators import approx as AP
 from adstar.operators import fields as FLD
+from adstar.operators import modeling as M
 from adstar.operators import normalize as N
 from adstar.operators import quality as Q
 from adstar.operators import reports as R
@@ -386,3 +388,55 @@ def cascade_delete(spark: SparkSession, data_dir: str, user_ids=(1,), campaign_i
     rows = L.cascade_delete(spark, W.Warehouse(spark, root), user_ids, campaign_ids)
     return spark.createDataFrame([(name, rows[name]) for name in L.LOAD_ORDER],
                                  "table_name string, rows_left bigint")
+
+
+# --- Approximate statistics -------------------------------------------------------------
+
+def approx_campaign_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AP.approx_campaign_reach(_window(spark, data_dir)[1])
+
+
+def approx_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AP.approx_cost_quantiles(star_schema(spark, data_dir).events.table)
+
+
+def approx_top_users_by_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AP.heavy_clickers(star_schema(spark, data_dir).events.table)
+
+
+def sampled_events_by_campaign(spark: SparkSession, data_dir: str, fraction: float = 0.01,
+                               seed: int = 42) -> DataFrame:
+    return AP.sample_events(star_schema(spark, data_dir).events.table, fraction, seed)
+
+
+# --- Models ----------------------------------------------------------------------------
+
+def ctr_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.ctr_smoothing(_window(spark, data_dir)[1])
+
+
+def user_segments_kmeans(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    return M.user_segments(star_schema(spark, data_dir).events.table, k)
+
+
+def click_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    star = star_schema(spark, data_dir)
+    features = M.click_features(star.events.table, star.users.table, star.campaigns.table)
+    return M.train_click_model(features, W.job_folder(spark, "click_model") + "/model")[1]
+
+
+def click_model_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the click model on earlier impressions, save it, and score the
+    impressions of the reporting window with the saved model."""
+    star = star_schema(spark, data_dir)
+    features = M.click_features(star.events.table, star.users.table, star.campaigns.table)
+    path = W.job_folder(spark, "click_model") + "/model"
+    M.train_click_model(features, path)
+    window_features = M.click_features(R.latest_events(star.events.table), star.users.table,
+                                       star.campaigns.table)
+    return M.score_clicks(M.load_click_model(path), window_features)
+
+
+def spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    star = star_schema(spark, data_dir)
+    return M.spend_forecast(star.events.table, star.campaigns.table)

@@ -28,11 +28,17 @@ def available() -> list[str]:
                   if f.endswith(".sql") and f != "star_schema.sql")
 
 
-def reference_sql(name: str) -> str:
-    """Complete DuckDB query for job ``name`` over views named after the raw
-    tables (raw_campaigns, raw_users, raw_ad_events, ad_event_lines)."""
+def compose(body: str) -> str:
+    """Prefix a query body (CTEs and a final SELECT, or a bare SELECT) with
+    the star-schema CTEs."""
     star = _strip_comments(_read("star_schema"))
-    body = _strip_comments(_read(name))
+    body = _strip_comments(body)
     if body.upper().startswith("SELECT"):
         return f"WITH {star}\n{body}"
     return f"WITH {star},\n{body}"
+
+
+def reference_sql(name: str) -> str:
+    """Complete DuckDB query for job ``name`` over views named after the raw
+    tables (raw_campaigns, raw_users, raw_ad_events, ad_event_lines)."""
+    return compose(_read(name))

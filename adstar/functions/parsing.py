@@ -63,16 +63,14 @@ def strict_date(c) -> Column:
 def timestamp_ntz(c) -> Column:
     """Zone-less timestamp in whole seconds, or null when it does not parse.
 
-    The offset is dropped (wall-clock time kept) and the fraction rounds half
-    up, which depends only on its first digit.
+    One regular expression validates the shape; the date and clock are then
+    at fixed positions.  The offset is dropped (wall-clock time kept) and the
+    fraction rounds half up, which depends only on its first digit.
     """
     c = _col(c)
-    day = F.regexp_extract(c, TIMESTAMP_PATTERN, 1)
-    clock = F.regexp_extract(c, TIMESTAMP_PATTERN, 2)
-    fraction = F.regexp_extract(c, TIMESTAMP_PATTERN, 4)
-    base = F.concat_ws(" ", day, clock).try_cast("timestamp_ntz")
-    rounded = F.when(F.substring(fraction, 1, 1) >= F.lit("5"),
-                     base + F.expr("INTERVAL 1 SECOND")).otherwise(base)
+    base = F.concat(F.substring(c, 1, 10), F.lit(" "), F.substring(c, 12, 8)).try_cast("timestamp_ntz")
+    round_up = (F.substring(c, 20, 1) == ".") & (F.substring(c, 21, 1) >= F.lit("5"))
+    rounded = F.when(round_up, base + F.expr("INTERVAL 1 SECOND")).otherwise(base)
     return F.when(c.rlike(TIMESTAMP_PATTERN), rounded)
 
 
@@ -85,9 +83,10 @@ def canonical_event_id(c) -> Column:
     c = _col(c)
     no_urn = F.when(c.startswith(UUID_URN_PREFIX),
                     F.substring(c, len(UUID_URN_PREFIX) + 1, 1 << 30)).otherwise(c)
-    no_braces = F.regexp_replace(no_urn, r"^\{(.*)\}$", "$1")
+    braced = no_urn.startswith("{") & no_urn.endswith("}") & (F.length(no_urn) >= 2)
+    no_braces = F.when(braced, F.substring(no_urn, 2, F.length(no_urn) - 2)).otherwise(no_urn)
     hex_id = F.lower(F.replace(no_braces, F.lit("-"), F.lit("")))
-    return F.when(hex_id.rlike("^[0-9a-f]{32}$"), hex_id)
+    return F.when((F.length(hex_id) == 32) & hex_id.rlike("^[0-9a-f]{32}$"), hex_id)
 
 
 def campaign_id_from_name(c, max_digits: int | None = None) -> Column:

@@ -326,9 +326,13 @@ def save_latest_events(spark: SparkSession, data_dir: str, table: str = S.WINDOW
 def report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the window once, write the seven reports as CSV, drop the window."""
     star = star_schema(spark, data_dir)
-    out_dir = W.job_folder(spark, "report_suite")
+    run_id = W.new_run_id()
+    out_dir = W.job_folder(spark, "report_suite", run_id)
+    # A per-run table name keeps concurrent suites (and a saved
+    # ad_events_latest) from dropping each other's window.
+    window_table = f"{S.WINDOW_TABLE}_{run_id.replace('-', '_')}"
     rows = S.run_report_suite(spark, star.events.table, star.campaigns.table,
-                              star.users.table, out_dir)
+                              star.users.table, out_dir, window_table)
     return S.suite_summary(spark, rows)
 
 

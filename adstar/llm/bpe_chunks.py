@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -36,6 +37,8 @@ CUT_BITS = 10
 FILTER_BITS = 1 << 23
 #: Texts whose ids a worker holds at a time.
 ROWS_AT_ONCE = 64
+#: Encoded chunks that a worker keeps for the next equal one.
+RECENT_CHUNKS = 1024
 FIRST_SURE = re.compile(r"(?<=\S)(?=[ \n])")
 LAST_SURE = re.compile(r"(?s).*(?<=\S)(?=[ \n])")
 #: A random value for each byte; the rolling hash is built from them.
@@ -167,10 +170,13 @@ def encode_texts(texts: DataFrame, vocabulary_path: str, text_col: str = "text")
                                columns=["chunk", "content"])
 
     def encode_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codec = Codec(definition.value)
+        # The join below leaves equal chunks next to each other.
+        part = lru_cache(maxsize=RECENT_CHUNKS)(Codec(definition.value).part)
         for batch in batches:
-            parts = pd.DataFrame([codec.part(c) for c in batch["content"]], columns=Part._fields)
-            yield parts.assign(chunk=batch["chunk"])
+            for start in range(0, len(batch), RECENT_CHUNKS):
+                rows = batch[start:start + RECENT_CHUNKS]
+                parts = pd.DataFrame(map(part, rows["content"]), columns=Part._fields)
+                yield parts.assign(text_key=rows["text_key"].tolist(), place=rows["place"].tolist())
 
     def join_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codec = Codec(definition.value)
@@ -195,8 +201,9 @@ def encode_texts(texts: DataFrame, vocabulary_path: str, text_col: str = "text")
     # Equal chunks of one task merge before the shuffle, so a passage that stands
     # in many texts is sent once per task.
     distinct = keyed.mapInPandas(chunk_texts, "chunk binary, content string").dropDuplicates(["chunk"])
-    encoded = distinct.mapInPandas(encode_chunks, "head string, ids array<int>, tail string, open boolean, chunk binary")
     places = named.join(slots, "slot", "left_semi").select("text_key", "place", "chunk").distinct()
-    parts = (places.join(encoded, "chunk").select("text_key", "place", *Part._fields)
-             .repartition("text_key").sortWithinPartitions("text_key", "place").select("text_key", *Part._fields))
+    encoded = places.join(distinct, "chunk").select("text_key", "place", "content").mapInPandas(
+        encode_chunks, "head string, ids array<int>, tail string, open boolean, text_key binary, place int")
+    parts = (encoded.repartition("text_key").sortWithinPartitions("text_key", "place")
+             .select("text_key", *Part._fields))
     return alone.union(parts.mapInPandas(join_chunks, result))

@@ -31,7 +31,9 @@ SPREAD_FLOOR = (0.1, 0.1, 0.1)
 #: A smaller group has too few rows for a fit; only the plain rules apply to it.
 MIN_GROUP = 50
 MAX_STEPS = 60
-TOLERANCE = 1e-6
+#: A fit is settled when its log-determinant moves by no more than this.  The
+#: halves are cut at approximate medians, so smaller changes are noise.
+TOLERANCE = 0.01
 
 
 def _without_last(array: str, k: int) -> str:
@@ -126,8 +128,8 @@ def robust_distances(stats: DataFrame, keys: list[str]) -> DataFrame:
     (axes x, y, z) within its group.
 
     Concentration steps start from the half of the group nearest to its
-    medians.  Each step fits the half nearest under the last fit, which never
-    raises the determinant, until no group's determinant changes.  Raises if
+    medians.  Each step fits the half nearest under the last fit, which lowers
+    the determinant, until no group's determinant moves by over ``TOLERANCE``.  Raises if
     that takes more than ``MAX_STEPS``.  ``stats`` is read once a step, so it
     should be a stored table.
     """

@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from adstar.schemas import GENDERS
 
+# Patterns end in \z: $ would also match before a final line break.
 # Finite decimal or exponent number, as accepted for amounts.
-AMOUNT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+AMOUNT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # yyyy-MM-dd, 'T' or one space, HH:mm:ss, optional 1-6 digit fraction,
 # optional offset (Z or +HH:MM / -HH:MM) which is dropped.
 TIMESTAMP_PATTERN = (r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})"
-                     r"(\.([0-9]{1,6}))?(Z|[+-][0-9]{2}:[0-9]{2})?$")
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+                     r"(\.([0-9]{1,6}))?(Z|[+-][0-9]{2}:[0-9]{2})?\z")
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # The first targeting part must start with this; anything may follow it.
 AGE_RANGE_PATTERN = r"^Age ([0-9]+)-([0-9]+)"
 CAMPAIGN_PREFIX = "Campaign_"
@@ -38,14 +39,14 @@ def as_text(c) -> Column:
 def digits_to_long(c, max_digits: int | None = None) -> Column:
     """Decimal digits only (no sign, no spaces) as a bigint, else null."""
     c = _col(c)
-    pattern = "^[0-9]+$" if max_digits is None else f"^[0-9]{{1,{max_digits}}}$"
+    pattern = r"^[0-9]+\z" if max_digits is None else rf"^[0-9]{{1,{max_digits}}}\z"
     return F.when(c.rlike(pattern), c.try_cast("bigint"))
 
 
 def signed_int(c) -> Column:
     """An integer with an optional sign, as int; null when it does not fit."""
     c = _col(c)
-    return F.when(c.rlike("^[+-]?[0-9]+$"), c.try_cast("int"))
+    return F.when(c.rlike(r"^[+-]?[0-9]+\z"), c.try_cast("int"))
 
 
 def amount(c) -> Column:
@@ -86,7 +87,7 @@ def canonical_event_id(c) -> Column:
     braced = no_urn.startswith("{") & no_urn.endswith("}") & (F.length(no_urn) >= 2)
     no_braces = F.when(braced, F.substring(no_urn, 2, F.length(no_urn) - 2)).otherwise(no_urn)
     hex_id = F.lower(F.replace(no_braces, F.lit("-"), F.lit("")))
-    return F.when((F.length(hex_id) == 32) & hex_id.rlike("^[0-9a-f]{32}$"), hex_id)
+    return F.when((F.length(hex_id) == 32) & hex_id.rlike(r"^[0-9a-f]{32}\z"), hex_id)
 
 
 def campaign_id_from_name(c, max_digits: int | None = None) -> Column:

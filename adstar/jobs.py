@@ -8,6 +8,8 @@ the star schema and cut the window; nothing is collected to the driver.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,23 +39,31 @@ def _window(spark, data_dir, anchor=R.DEFAULT_ANCHOR, months=R.DEFAULT_MONTHS):
 
 # --- Normalisation ------------------------------------------------------------
 
+def _store(spark: SparkSession, name: str, result: N.Normalized) -> DataFrame:
+    """Write a normalised table and its rejected rows; return the stored table."""
+    folder = W.job_folder(spark, name)
+    result.table.write.parquet(f"{folder}/table")
+    result.rejected.write.parquet(f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/table")
+
+
 def normalize_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawTables.from_dir(spark, data_dir)
-    return N.normalize_campaigns(raw.campaigns).table
+    return _store(spark, "Campaigns", N.normalize_campaigns(raw.campaigns))
 
 
 def normalize_users(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawTables.from_dir(spark, data_dir)
-    return N.normalize_users(raw.users).table
+    return _store(spark, "Users", N.normalize_users(raw.users))
 
 
 def normalize_user_interests(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawTables.from_dir(spark, data_dir)
-    return N.normalize_user_interests(N.normalize_users(raw.users)).table
+    return _store(spark, "UsersInterests", N.normalize_user_interests(N.normalize_users(raw.users)))
 
 
 def normalize_ad_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star_schema(spark, data_dir).events.table
+    return _store(spark, "AdEvents", star_schema(spark, data_dir).events)
 
 
 # --- Reporting window and reports --------------------------------------------
@@ -103,8 +113,6 @@ def per_campaign_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- Field parsers over the raw tables ------------------------------------------
 
-
-
 def parse_targeting_criteria(spark: SparkSession, data_dir: str) -> DataFrame:
     return FLD.parse_targeting_criteria(RawTables.from_dir(spark, data_dir).campaigns)
 
@@ -125,7 +133,7 @@ def scan_event_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawTables.from_dir(spark, data_dir, with_lines=True)
     users = N.normalize_users(raw.users)
     campaigns = N.normalize_campaigns(raw.campaigns)
-    return N.normalize_event_lines(raw.event_lines, users, campaigns).table
+    return _store(spark, "scanned_events", N.normalize_event_lines(raw.event_lines, users, campaigns))
 
 
 # --- Data quality -----------------------------------------------------------------
@@ -305,10 +313,18 @@ def remaining_budget_reconciliation(spark: SparkSession, data_dir: str) -> DataF
     return A.remaining_budget_reconciliation(star.events.table, star.campaigns.table)
 
 
+def campaign_frequency_cap_breaches(spark: SparkSession, data_dir: str, cap: int = 2) -> DataFrame:
+    return A.frequency_cap_breaches(star_schema(spark, data_dir).events.table, cap)
+
+
+def ctr_by_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.ctr_by_exposure(star_schema(spark, data_dir).events.table)
+
+
 # --- Jobs that write ------------------------------------------------------------------
 #
-# Each run writes under a fresh folder below the session's storage root
-# (``spark.checkpoint.dir``, else the SQL warehouse directory).
+# Each run writes under a fresh folder below the session's storage root, unless
+# it is told to continue an earlier one.
 
 
 def load_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -318,11 +334,6 @@ def load_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.load_summary(spark, result)
 
 
-def save_latest_events(spark: SparkSession, data_dir: str, table: str = S.WINDOW_TABLE) -> DataFrame:
-    """Save the reporting window as table ``ad_events_latest``."""
-    return S.save_window(spark, star_schema(spark, data_dir).events.table, table)
-
-
 def report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the window once, write the seven reports as CSV, drop the window."""
     star = star_schema(spark, data_dir)
@@ -331,8 +342,15 @@ def report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     # A per-run table name keeps concurrent suites (and a saved
     # ad_events_latest) from dropping each other's window.
     window_table = f"{S.WINDOW_TABLE}_{run_id.replace('-', '_')}"
-    rows = S.run_report_suite(spark, star.events.table, star.campaigns.table,
-                              star.users.table, out_dir, window_table)
+    # Several reports join the parents, so those are stored once as well.
+    parents = {}
+    for name, result in (("Campaigns", star.campaigns), ("Users", star.users)):
+        result.table.write.parquet(f"{out_dir}/_tables/{name}")
+        parents[name] = spark.read.parquet(f"{out_dir}/_tables/{name}")
+    events = N.accept_events(N.parse_event_rows(RawTables.from_dir(spark, data_dir).events),
+                             parents["Users"], parents["Campaigns"])[0]
+    rows = S.run_report_suite(spark, events.select(*N.EVENT_COLUMNS), parents["Campaigns"],
+                              parents["Users"], out_dir, window_table)
     return S.suite_summary(spark, rows)
 
 
@@ -344,36 +362,43 @@ def adhoc_sql(spark: SparkSession, data_dir: str, sql: str = S.DEFAULT_ADHOC_SQL
     return S.adhoc_sql(spark, tables, R.latest_events(star.events.table), sql)
 
 
-def upsert_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply every campaign extract in file-name order to a stored table."""
+def upsert_campaigns(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Apply every campaign extract in file-name order to a stored table.
+    ``root`` continues an earlier run in that folder."""
     raw = RawTables.from_dir(spark, data_dir)
-    return INC.upsert_campaigns(spark, raw.campaigns, W.job_folder(spark, "upsert_campaigns"))
+    return INC.upsert_campaigns(spark, raw.campaigns, root or W.job_folder(spark, "upsert_campaigns"))
 
 
-def incremental_event_load(spark: SparkSession, data_dir: str, files_per_step: int = 16) -> DataFrame:
-    """Append event deliveries in file-name order, skipping stored EventIDs."""
+def stored_parents(spark: SparkSession, raw: RawTables) -> tuple[DataFrame, DataFrame]:
+    """Users and Campaigns, written once for the many steps that read them."""
+    folder = W.job_folder(spark, "parents")
+    N.normalize_users(raw.users).table.write.parquet(f"{folder}/Users")
+    N.normalize_campaigns(raw.campaigns).table.write.parquet(f"{folder}/Campaigns")
+    return spark.read.parquet(f"{folder}/Users"), spark.read.parquet(f"{folder}/Campaigns")
+
+
+def incremental_event_load(spark: SparkSession, data_dir: str, files_per_step: int = 16,
+                           root: str | None = None) -> DataFrame:
+    """Append event deliveries in file-name order, skipping stored EventIDs.
+    ``root`` continues an earlier run in that folder."""
     raw = RawTables.from_dir(spark, data_dir)
-    users = N.normalize_users(raw.users).table
-    campaigns = N.normalize_campaigns(raw.campaigns).table
-    return INC.incremental_event_load(spark, raw.events, users, campaigns,
-                                      W.job_folder(spark, "incremental_event_load"), files_per_step)
+    return INC.incremental_event_load(spark, raw.events, *stored_parents(spark, raw),
+                                      root or W.job_folder(spark, "incremental_event_load"), files_per_step)
 
 
-def incremental_report_refresh(spark: SparkSession, data_dir: str, files_per_step: int = 16) -> DataFrame:
-    """Refresh the seven window reports delivery by delivery; one row per
-    report with its final row count."""
+def incremental_report_refresh(spark: SparkSession, data_dir: str, files_per_step: int = 16,
+                               root: str | None = None) -> DataFrame:
+    """Refresh the seven window reports as deliveries land, ``files_per_step`` at
+    a time; one row per report with its final row count.  ``root`` continues an
+    earlier run."""
     raw = RawTables.from_dir(spark, data_dir)
-    users = N.normalize_users(raw.users).table
-    campaigns = N.normalize_campaigns(raw.campaigns).table
     reports = INC.incremental_report_refresh(
-        spark, raw.events, users, campaigns, W.job_folder(spark, "incremental_report_refresh"),
-        files_per_step)
+        spark, raw.events, *stored_parents(spark, raw),
+        root or W.job_folder(spark, "incremental_report_refresh"), files_per_step)
     counts = [reports[name].agg(F.count(F.lit(1)).alias("rows"))
-              .select(F.lit(name).alias("report"), "rows") for name in R.REPORT_ORDER]
-    out = counts[0]
-    for df in counts[1:]:
-        out = out.unionByName(df)
-    return out
+              .select(F.lit(name).alias("report"), "rows") for name in R.REPORT_ORDER if name in reports]
+    return reduce(DataFrame.unionByName, counts,
+                  spark.createDataFrame([], "report string, rows bigint"))
 
 
 def events_by_day_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -383,6 +408,17 @@ def events_by_day_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.groupBy("event_date").agg(F.count(F.lit(1)).alias("events"))
 
 
+def drop_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the dataset into four catalogue tables of a new database, then drop
+    them with their data; rows dropped per table."""
+    root = W.job_folder(spark, "drop_dataset")
+    L.load_dataset(spark, RawTables.from_dir(spark, data_dir), root)
+    database = f"dataset_{W.new_run_id().replace('-', '_')}"
+    L.register_tables(spark, W.Warehouse(spark, root), database)
+    return spark.createDataFrame(L.drop_tables(spark, database),
+                                 "table_name string, rows_dropped bigint, remains boolean")
+
+
 def cascade_delete(spark: SparkSession, data_dir: str, user_ids=(1,), campaign_ids=(1,)) -> DataFrame:
     """Load the dataset, delete the given users and campaigns with every row
     that refers to them, and report rows left per table.  By default it
@@ -423,22 +459,24 @@ def user_segments_kmeans(spark: SparkSession, data_dir: str, k: int = 4) -> Data
     return M.user_segments(star_schema(spark, data_dir).events.table, k)
 
 
-def click_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
+def _click_features(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     star = star_schema(spark, data_dir)
-    features = M.click_features(star.events.table, star.users.table, star.campaigns.table)
-    return M.train_click_model(features, W.job_folder(spark, "click_model") + "/model")[1]
+    M.click_features(star.events.table, star.users.table, star.campaigns.table).write.parquet(f"{folder}/features")
+    return spark.read.parquet(f"{folder}/features")
+
+
+def click_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = W.job_folder(spark, "click_model")
+    return M.train_click_model(_click_features(spark, data_dir, folder), f"{folder}/model")[1]
 
 
 def click_model_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the click model on earlier impressions, save it, and score the
     impressions of the reporting window with the saved model."""
-    star = star_schema(spark, data_dir)
-    features = M.click_features(star.events.table, star.users.table, star.campaigns.table)
-    path = W.job_folder(spark, "click_model") + "/model"
-    M.train_click_model(features, path)
-    window_features = M.click_features(R.latest_events(star.events.table), star.users.table,
-                                       star.campaigns.table)
-    return M.score_clicks(M.load_click_model(path), window_features)
+    folder = W.job_folder(spark, "click_model")
+    features = _click_features(spark, data_dir, folder)
+    M.train_click_model(features, f"{folder}/model")
+    return M.score_clicks(M.load_click_model(f"{folder}/model"), R.latest_events(features))
 
 
 def spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

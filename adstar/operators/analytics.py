@@ -99,12 +99,11 @@ def bid_cost_margin(events: DataFrame) -> DataFrame:
     """Mean bid and cost, the share of the bid not paid, and how often the
     cost exceeded the bid, per campaign."""
     per = events.groupBy("CampaignID").agg(
-        F.avg("BidAmount").cast("double").alias("avg_bid"),
-        F.avg("AdCost").cast("double").alias("avg_cost"),
-        F.sum("BidAmount").alias("bids"), F.sum("AdCost").alias("costs"),
+        F.count(F.lit(1)).alias("n"), F.sum("BidAmount").alias("bids"), F.sum("AdCost").alias("costs"),
         F.count_if(F.col("AdCost") > F.col("BidAmount")).alias("over_bid"))
     margin = F.try_divide((F.col("bids") - F.col("costs")).cast("double"), F.col("bids").cast("double"))
-    return per.select("CampaignID", "avg_bid", "avg_cost", margin.alias("margin_share"), "over_bid")
+    return per.select("CampaignID", (F.col("bids").cast("double") / F.col("n")).alias("avg_bid"),
+                      (F.col("costs").cast("double") / F.col("n")).alias("avg_cost"), margin.alias("margin_share"), "over_bid")
 
 
 def remaining_budget_reconciliation(events: DataFrame, campaigns: DataFrame) -> DataFrame:
@@ -168,18 +167,19 @@ def rolling_7day_campaign_ctr(events: DataFrame) -> DataFrame:
 def daily_spend_anomalies(events: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Campaign days whose spend is more than ``threshold`` population
     standard deviations from the mean of the previous seven days (days
-    without impressions count as zero spend).  Sums are exact decimals, so a
-    flat week has a standard deviation of exactly zero."""
+    without impressions count as zero spend).  Sums are exact counts of
+    millionths, so a flat week has a standard deviation of exactly zero."""
     daily = events.groupBy("CampaignID", _day().alias("day")).agg(F.sum("AdCost").alias("spend"))
     by_day = Window.partitionBy("CampaignID").orderBy(_day_number())
     prior = by_day.rangeBetween(-7, -1)
-    s1 = F.coalesce(F.sum("spend").over(prior), F.lit(0))
-    s2 = F.coalesce(F.sum(F.col("spend") * F.col("spend")).over(prior), F.lit(0))
+    units = (F.col("spend") * 1_000_000).cast("decimal(18,0)")
+    s1 = F.coalesce(F.sum(units).over(prior), F.lit(0))
+    s2 = F.coalesce(F.sum(units * units).over(prior), F.lit(0))
     first_day = F.min(_day_number()).over(Window.partitionBy("CampaignID"))
     stats = daily.select("CampaignID", "day", "spend", s1.alias("s1"), s2.alias("s2"),
                          (_day_number() - first_day).alias("age"))
-    var = ((F.col("s2") * 7 - F.col("s1") * F.col("s1")).cast("double") / 49.0)
-    mean = F.col("s1").cast("double") / 7.0
+    var = ((F.col("s2") * 7 - F.col("s1") * F.col("s1")).cast("double") / 49e12)
+    mean = F.col("s1").cast("double") / 7e6
     out = (stats.where(F.col("age") >= 7)
            .select("CampaignID", "day", F.col("spend").cast("double").alias("spend"),
                    mean.alias("mean_7d"), F.sqrt(F.greatest(var, F.lit(0.0))).alias("std_7d")))
@@ -407,3 +407,27 @@ def click_latency_by_device(events: DataFrame) -> DataFrame:
                  F.max("s").alias("max_s"),
                  (F.sum(F.col("s") * F.col("n")) / F.sum("n")).alias("mean_s"))
             .select("Device", "clicks", "min_s", "median_s", "max_s", "mean_s"))
+
+
+def frequency_cap_breaches(events: DataFrame, cap: int = 2) -> DataFrame:
+    """Users shown one campaign more than ``cap`` times within a rolling day.
+
+    An impression counts those of the last 24 hours up to its own second, the
+    one exactly 24 hours earlier excluded.
+    """
+    second = F.expr("timestampdiff(SECOND, timestamp_ntz'1970-01-01 00:00:00', Timestamp)")
+    day = Window.partitionBy("UserID", "CampaignID").orderBy("second").rangeBetween(-86_399, 0)
+    counted = (events.select("UserID", "CampaignID", "Timestamp", second.alias("second"))
+               .withColumn("shown", F.count(F.lit(1)).over(day)))
+    return counted.where(F.col("shown") > cap).groupBy("UserID", "CampaignID").agg(
+        F.max("shown").alias("peak"), _count().alias("events_over"),
+        F.min("Timestamp").alias("first_breach"), F.max("Timestamp").alias("last_breach"))
+
+
+def ctr_by_exposure(events: DataFrame) -> DataFrame:
+    """Click-through rate of the first, second, ... impression of a campaign to
+    the same user, over all users and campaigns."""
+    order = Window.partitionBy("UserID", "CampaignID").orderBy("Timestamp", "EventID")
+    per = (events.withColumn("exposure", F.row_number().over(order).cast("long")).groupBy("exposure")
+           .agg(_count().alias("impressions"), F.count_if("WasClicked").alias("clicks")))
+    return per.withColumn("ctr", rate("clicks", "impressions"))

@@ -2,10 +2,10 @@
 
 Every rule is a column expression, so normalising a table is one narrow
 ``select`` per raw row; only picking one winning row per key and checking the
-parents of an impression need a shuffle.  Winning rows are chosen with
-``max_by``/``min_by`` aggregates rather than a window sort: the aggregate is
-combined map-side, so a key carried by millions of copies never lands in one
-task as a whole.
+parents of an impression need a shuffle.  Winning rows are the first of their
+key by rank.  Spark drops the others before the shuffle, so a key carried by
+millions of copies never lands in one task as a whole, and only the columns that
+a caller goes on to read are moved.
 
 Each job returns the typed table and a quarantine frame holding every rejected
 raw row with the first rule it broke.
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adstar.functions.parsing import (
@@ -67,12 +67,21 @@ def too_long(c: Column, column_name: str) -> Column:
 def pick_rows(df: DataFrame, keys: list[str], order: list[str], values: list[str],
               largest: bool) -> DataFrame:
     """One row per key: the row with the greatest (or smallest) ``order``."""
-    chooser = F.max_by if largest else F.min_by
-    packed = F.struct(*values)
-    ordering = F.struct(*order)
-    return (df.groupBy(*keys)
-            .agg(chooser(packed, ordering).alias("_row"))
-            .select(*keys, "_row.*"))
+    first = [F.desc(c) if largest else F.asc(c) for c in order]
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*first))
+    return df.withColumn("_rank", rank).where("_rank = 1").select(*keys, *values)
+
+
+def raw_text(raw: DataFrame, columns: list[str]) -> Column:
+    """The raw fields of a row as one struct, kept for its quarantine record."""
+    return F.struct(*[F.col(c) for c in columns if c in raw.columns]).alias("_raw")
+
+
+def quarantine(rejected: DataFrame) -> DataFrame:
+    """Raw text and reason of each rejected row; copies of one landed line
+    (same source_file and line_no) appear once."""
+    return pick_rows(rejected, SOURCE, ["reason"], ["_raw", "reason"], largest=False).select(
+        *SOURCE, "_raw.*", "reason")
 
 
 # --- Campaigns ---------------------------------------------------------------
@@ -94,7 +103,7 @@ def parse_campaign_rows(raw: DataFrame) -> DataFrame:
         as_text("AdSlotSize").alias("AdSlotSize"),
         amount("Budget").alias("Budget"),
         amount("RemainingBudget").alias("RemainingBudget"),
-        t.alias("_t"),
+        t.alias("_t"), raw_text(raw, RAW_CAMPAIGN_COLUMNS),
     )
     reason = first_failure(
         (F.col("CampaignID").isNull(), "CampaignID is not a bigint"),
@@ -118,7 +127,7 @@ def parse_campaign_rows(raw: DataFrame) -> DataFrame:
         F.col("_t.age_max").alias("TargetAgeMax"),
         F.col("_t.interest").alias("TargetInterest"),
         F.col("_t.location").alias("TargetLocation"),
-        reason.alias("reason"),
+        "_raw", reason.alias("reason"),
     )
 
 
@@ -130,19 +139,7 @@ def normalize_campaigns(raw_campaigns: DataFrame) -> Normalized:
     values = [c for c in CAMPAIGN_COLUMNS if c != "CampaignID"] + SOURCE
     accepted = pick_rows(ok, ["CampaignID"], SOURCE, values, largest=True)
     rejected = parsed.where(F.col("reason").isNotNull())
-    return Normalized(accepted, _with_raw(raw_campaigns, rejected, RAW_CAMPAIGN_COLUMNS),
-                      CAMPAIGN_COLUMNS)
-
-
-def _with_raw(raw: DataFrame, rejected_parsed: DataFrame, raw_columns: list[str]) -> DataFrame:
-    """Quarantine rows: the raw text of each rejected line plus its reason.
-
-    Copies of one landed line (same source_file and line_no) appear once.
-    """
-    present = [c for c in raw_columns if c in raw.columns]
-    reasons = rejected_parsed.select(*SOURCE, "reason").dropDuplicates(SOURCE)
-    texts = raw.select(*SOURCE, *present).dropDuplicates(SOURCE)
-    return texts.join(reasons, SOURCE, "inner")
+    return Normalized(accepted, quarantine(rejected), CAMPAIGN_COLUMNS)
 
 
 # --- Users and interests -----------------------------------------------------
@@ -159,7 +156,7 @@ def parse_user_rows(raw: DataFrame) -> DataFrame:
         signed_int("Age").alias("Age"),
         gender("Gender").alias("Gender"),
         as_text("Location").alias("Location"),
-        as_text("Interests").alias("Interests"),
+        as_text("Interests").alias("Interests"), raw_text(raw, RAW_USER_COLUMNS),
     )
     reason = first_failure(
         (F.col("UserID").isNull(), "UserID is not a bigint"),
@@ -179,8 +176,7 @@ def normalize_users(raw_users: DataFrame) -> Normalized:
     values = ["Age", "Gender", "Location", "Interests"] + SOURCE
     accepted = pick_rows(ok, ["UserID"], SOURCE, values, largest=True)
     rejected = parsed.where(F.col("reason").isNotNull())
-    return Normalized(accepted, _with_raw(raw_users, rejected, RAW_USER_COLUMNS),
-                      USER_COLUMNS)
+    return Normalized(accepted, quarantine(rejected), USER_COLUMNS)
 
 
 def normalize_user_interests(users: Normalized) -> Normalized:
@@ -229,7 +225,7 @@ def parse_event_rows(raw: DataFrame) -> DataFrame:
         was_clicked("WasClicked").alias("WasClicked"),
         F.when(click_text != "", timestamp_ntz(click_text)).alias("ClickTimestamp"),
         (click_text != "").alias("_has_click_time"),
-        amount("AdRevenue").alias("AdRevenue"),
+        amount("AdRevenue").alias("AdRevenue"), raw_text(raw, [*RAW_EVENT_COLUMNS, "PageRef", "line"]),
     )
     reason = first_failure(
         (F.col("EventID").isNull(), "EventID is not a UUID"),
@@ -273,7 +269,8 @@ def accept_events(parsed: DataFrame, users: DataFrame, campaigns: DataFrame) ->
     """Apply the parent check to parsed events and keep, per EventID, the
     accepted row with the smallest (source_file, line_no).
 
-    Returns (accepted rows with source, rejected parsed rows with reason).
+    Returns (accepted rows with source, rejected rows with source, ``_raw`` and
+    reason).
     """
     field_ok = parsed.where(F.col("reason").isNull()).drop("reason")
     checked = attach_parent_flags(field_ok, users, campaigns)
@@ -282,8 +279,8 @@ def accept_events(parsed: DataFrame, users: DataFrame, campaigns: DataFrame) ->
                .withColumn("reason", parent_reason()))
     values = [c for c in EVENT_COLUMNS if c != "EventID"] + SOURCE
     accepted = pick_rows(with_parents, ["EventID"], SOURCE, values, largest=False)
-    rejected = (parsed.where(F.col("reason").isNotNull()).select(*SOURCE, "reason")
-                .unionByName(orphans.select(*SOURCE, "reason")))
+    rejected = (parsed.where(F.col("reason").isNotNull()).select(*SOURCE, "_raw", "reason")
+                .unionByName(orphans.select(*SOURCE, "_raw", "reason")))
     return accepted, rejected
 
 
@@ -294,8 +291,7 @@ def normalize_ad_events(raw_events: DataFrame, users: Normalized,
     smallest (source_file, line_no)."""
     parsed = parse_event_rows(raw_events)
     accepted, rejected = accept_events(parsed, users.table, campaigns.table)
-    return Normalized(accepted, _with_raw(raw_events, rejected, RAW_EVENT_COLUMNS + ["PageRef"]),
-                      EVENT_COLUMNS)
+    return Normalized(accepted, quarantine(rejected), EVENT_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -329,13 +325,13 @@ def normalize_event_lines(lines: DataFrame, users: Normalized, campaigns: Normal
     split = split_event_lines(lines)
     shape = first_failure(
         (F.col("n_header").isNull(), "file has no header line"),
+        (F.col("repeated_name"), "file header repeats a column"),
         (F.col("n_fields") != F.col("n_header"), "field count differs from header"),
     )
     checked = split.withColumn("_shape", shape)
     parsed = parse_event_rows(checked.where(F.col("_shape").isNull()))
     accepted, field_rejects = accept_events(parsed, users.table, campaigns.table)
     rejected = (checked.where(F.col("_shape").isNotNull())
-                .select(*SOURCE, F.col("_shape").alias("reason"))
-                .unionByName(field_rejects))
-    texts = split.select(*SOURCE, "line")
-    return Normalized(accepted, texts.join(rejected, SOURCE, "inner"), EVENT_COLUMNS)
+                .select(*SOURCE, "line", F.col("_shape").alias("reason"))
+                .unionByName(quarantine(field_rejects).select(*SOURCE, "line", "reason")))
+    return Normalized(accepted, rejected, EVENT_COLUMNS)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from adstar.operators import normalize as N
 from adstar.schemas import PRIMARY_KEYS, TABLES
 from adstar.sources.raw import RawTables
-from adstar.sources.warehouse import Warehouse, new_run_id, write_counted
+from adstar.sources.warehouse import Warehouse, job_folder, new_run_id, write_counted
 
 LOAD_ORDER = ("Campaigns", "Users", "UsersInterests", "AdEvents")
 
@@ -122,6 +122,26 @@ def cascade_delete(spark: SparkSession, wh: Warehouse, user_ids, campaign_ids,
     return rows
 
 
+def register_tables(spark: SparkSession, wh: Warehouse, database: str) -> None:
+    """Copy the published tables into catalogue tables of ``database``, parents
+    first."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for name in LOAD_ORDER:
+        wh.table(name).write.saveAsTable(f"{database}.{name}")
+
+
+def drop_tables(spark: SparkSession, database: str) -> list[tuple[str, int, bool]]:
+    """Drop the four tables of ``database`` and their data, children first.
+    Returns (table, rows it held, whether it is still there); other tables stay."""
+    out = []
+    for name in reversed(LOAD_ORDER):
+        table = f"{database}.{name}"
+        rows = spark.table(table).count()
+        spark.sql(f"DROP TABLE {table}")
+        out.append((name, rows, spark.catalog.tableExists(table)))
+    return out
+
+
 def write_events_by_day(events: DataFrame, path: str, max_records_per_file: int = 5_000_000) -> DataFrame:
     """Store impressions partitioned by ``event_date`` with rows ordered by
     Timestamp within each file.
@@ -131,6 +151,10 @@ def write_events_by_day(events: DataFrame, path: str, max_records_per_file: int
     sorted files into the day folders it covers.
     """
     spark = events.sparkSession
+    # Range partitioning reads its input twice, once to find the bounds.
+    source = job_folder(spark, "events_to_partition")
+    events.write.parquet(source)
+    events = spark.read.parquet(source)
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     staged = (events.withColumn("event_date", F.to_date("Timestamp"))
               .repartitionByRange(n, "event_date", "Timestamp")

@@ -11,20 +11,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adstar.operators import reports as R
-from adstar.sources.warehouse import write_counted
+from adstar.sources.warehouse import job_folder, write_counted
 
 WINDOW_TABLE = "ad_events_latest"
 
 
 def save_window(spark: SparkSession, events: DataFrame, table: str = WINDOW_TABLE,
                 anchor: str = R.DEFAULT_ANCHOR, months: int = R.DEFAULT_MONTHS) -> DataFrame:
-    """Save the reporting window as a managed table and return it."""
-    R.latest_events(events, anchor, months).write.mode("overwrite").saveAsTable(table)
-    return spark.table(table)
+    """Save the reporting window as a table and return what was stored.
+
+    Every run writes a fresh folder and points the table to it, so a table that
+    another session left behind is never in the way.  The folder is read back by
+    its path: a temporary view may hide the table's name.
+    """
+    path = job_folder(spark, "window")
+    (R.latest_events(events, anchor, months).write.mode("overwrite").option("path", path)
+     .saveAsTable(f"{spark.catalog.currentDatabase()}.{table}"))
+    return spark.read.parquet(path)
 
 
 def drop_window(spark: SparkSession, table: str = WINDOW_TABLE) -> None:
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"DROP TABLE IF EXISTS {spark.catalog.currentDatabase()}.{table}")
 
 
 def run_report_suite(spark: SparkSession, events: DataFrame, campaigns: DataFrame,
@@ -37,7 +44,7 @@ def run_report_suite(spark: SparkSession, events: DataFrame, campaigns: DataFram
         results = R.window_reports(window, campaigns, users)
         out = []
         for seq, name in enumerate(R.REPORT_ORDER, start=1):
-            rows = write_counted(results[name].coalesce(1), f"{out_dir}/{name}",
+            rows = write_counted(results[name], f"{out_dir}/{name}",
                                  fmt="csv", header="true")
             out.append((name, seq, rows))
         return out

@@ -89,4 +89,3 @@ RAW_USER_COLUMNS = ["UserID", "Age", "Gender", "Location", "Interests",
 RAW_EVENT_COLUMNS = ["EventID", "UserID", "CampaignName", "Device",
                      "Timestamp", "BidAmount", "AdCost", "WasClicked",
                      "ClickTimestamp", "AdRevenue"]
-EVENT_COLUMN_NAMES = [f.name for f in AD_EVENTS.fields]

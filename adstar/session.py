@@ -44,18 +44,3 @@ def build_session(app_name: str = "adstar", master: str | None = None,
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
-
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and staged tables.
-
-    Reads ``spark.checkpoint.dir`` from the session.  Jobs that cut lineage or
-    keep restartable progress store under it, never in a machine-local folder.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every "
-            "executor can reach (for example an object-store prefix)")
-    return root.rstrip("/")

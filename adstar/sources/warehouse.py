@@ -1,8 +1,8 @@
 """Stored tables: where jobs write, and how a set of tables is published.
 
-Jobs write under a shared root read from the session: ``spark.checkpoint.dir``
-when the cluster names one, else the SQL warehouse directory.  Nothing is
-written to a machine-local temporary folder.
+Jobs write under the shared folder that the session names in
+``spark.checkpoint.dir``.  Only a session that runs on one machine may leave it
+unset; its SQL warehouse directory is used then.
 
 A load writes its tables into a run folder (``<root>/runs/<run_id>/<Table>``)
 and publishes them by appending one row per table to ``<root>/_catalog``.
@@ -14,8 +14,10 @@ publishing is simply never read, and a rerun writes a fresh run folder.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,10 +26,23 @@ def storage_root(spark: SparkSession) -> str:
     """Shared folder for tables, checkpoints and logs of this session."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
 
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where nothing is stored yet.  Any
+    other failure to read is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def new_run_id() -> str:
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
@@ -74,9 +89,8 @@ class Warehouse:
 
     def current_run(self) -> str | None:
         """Run id of the latest publication (reads the small catalog)."""
-        try:
-            catalog = self.spark.read.parquet(self.catalog_path)
-        except Exception:
+        catalog = read_if_written(self.spark, self.catalog_path)
+        if catalog is None:
             return None
         latest = catalog.orderBy(F.desc("published_at"), F.desc("run_id")).select("run_id").first()
         return latest["run_id"] if latest else None

@@ -1,42 +1,35 @@
-"""Log-gamma, digamma and trigamma as Column expressions.
+"""Log-gamma function and its first two derivatives for positive numpy arrays.
 
-Each shifts its argument up by six with the recurrence and then uses the
-asymptotic series, which is accurate to about 1e-12 for positive arguments.
-They keep likelihood fits inside the JVM instead of a Python UDF.
+The argument is moved up by eight with the recurrence of each function, where a
+few terms of its asymptotic series are exact to double precision.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+import numpy as np
 
-_SHIFT = 6
+SHIFT = np.arange(8.0)
 
 
-def _shifted(x: Column) -> Column:
-    return x + F.lit(float(_SHIFT))
+def _steps(x: np.ndarray) -> np.ndarray:
+    return np.asarray(x, dtype=float)[..., None] + SHIFT
 
 
-def lgamma(x: Column) -> Column:
-    z = _shifted(x)
-    series = ((z - 0.5) * F.log(z) - z + 0.5 * math.log(2 * math.pi)
-              + 1 / (12 * z) - 1 / (360 * z ** 3) + 1 / (1260 * z ** 5) - 1 / (1680 * z ** 7))
-    return series - F.log(x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5))
+def lgamma(x: np.ndarray) -> np.ndarray:
+    y = np.asarray(x, dtype=float) + 8
+    series = 1 / (12 * y) - 1 / (360 * y**3) + 1 / (1260 * y**5) - 1 / (1680 * y**7)
+    return (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + series - np.log(_steps(x)).sum(axis=-1)
 
 
-def digamma(x: Column) -> Column:
-    z = _shifted(x)
-    series = (F.log(z) - 1 / (2 * z) - 1 / (12 * z ** 2) + 1 / (120 * z ** 4)
-              - 1 / (252 * z ** 6) + 1 / (240 * z ** 8))
-    correction = sum((1 / (x + i) for i in range(_SHIFT)), F.lit(0.0))
-    return series - correction
+def digamma(x: np.ndarray) -> np.ndarray:
+    y = np.asarray(x, dtype=float) + 8
+    series = 1 / (12 * y**2) - 1 / (120 * y**4) + 1 / (252 * y**6) - 1 / (240 * y**8)
+    return np.log(y) - 1 / (2 * y) - series - (1 / _steps(x)).sum(axis=-1)
 
 
-def trigamma(x: Column) -> Column:
-    z = _shifted(x)
-    series = (1 / z + 1 / (2 * z ** 2) + 1 / (6 * z ** 3) - 1 / (30 * z ** 5)
-              + 1 / (42 * z ** 7) - 1 / (30 * z ** 9))
-    correction = sum((1 / ((x + i) * (x + i)) for i in range(_SHIFT)), F.lit(0.0))
-    return series + correction
+def trigamma(x: np.ndarray) -> np.ndarray:
+    y = np.asarray(x, dtype=float) + 8
+    series = 1 / (6 * y**3) - 1 / (30 * y**5) + 1 / (42 * y**7) - 1 / (30 * y**9)
+    return 1 / y + 1 / (2 * y**2) + series + (1 / _steps(x) ** 2).sum(axis=-1)

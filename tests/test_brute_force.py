@@ -153,3 +153,24 @@ def test_daily_spend_anomaly_flat_week_has_zero_std(spark):
     rows.append(("dip", 1, 1, base + dt.timedelta(days=3, hours=1), "M", 0.5, False, None, 0))
     got = A.daily_spend_anomalies(events_frame(spark, rows)).collect()
     assert [r["day"] for r in got] == [dt.date(2024, 12, 9)]
+
+
+def test_exposure_and_caps_by_hand(spark):
+    from adstar.operators import analytics as A
+    at = "2024-12-0{} {}".format
+    rows = [("a", 1, 1, at(1, "10:00:00"), True), ("b", 1, 1, at(1, "20:00:00"), False),
+            ("c", 1, 1, at(2, "09:59:59"), False), ("d", 1, 1, at(2, "20:00:00"), True), ("e", 2, 1, at(1, "10:00:00"), False)]
+    events = spark.createDataFrame(rows, "EventID string, UserID long, CampaignID long, t string, WasClicked boolean")
+    events = events.withColumn("Timestamp", F.col("t").cast("timestamp_ntz"))
+    breach = A.frequency_cap_breaches(events).collect()
+    assert [(r["UserID"], r["peak"], r["events_over"], str(r["first_breach"])) for r in breach] == [
+        (1, 3, 1, "2024-12-02 09:59:59")]
+    exposure = {r["exposure"]: (r["impressions"], r["clicks"], r["ctr"]) for r in A.ctr_by_exposure(events).collect()}
+    assert exposure == {1: (2, 1, 50.0), 2: (1, 0, 0.0), 3: (1, 0, 0.0), 4: (1, 1, 100.0)}
+
+
+def test_a_final_line_break_is_not_a_number(spark):
+    from adstar.functions import parsing as P
+    row = spark.createDataFrame([("12\n", "1.5\n", "2024-12-01\n")], "a string, b string, c string").select(
+        P.digits_to_long("a"), P.amount("b"), P.strict_date("c")).first()
+    assert tuple(row) == (None, None, None)

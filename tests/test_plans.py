@@ -97,3 +97,24 @@ def test_reports_run_without_python(spark, small):
     for name in R.REPORT_ORDER:
         plan = getattr(jobs, name)(spark, small)._jdf.queryExecution().executedPlan().toString()
         assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_user_engagement_moves_only_the_columns_it_needs(spark, small):
+    plan = jobs.user_engagement(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    window = next(line for line in plan.split("\n") if "row_number" in line)
+    for column in ("Device", "BidAmount", "AdRevenue", "_raw"):
+        assert column not in window
+
+
+def test_window_survives_views_and_other_sessions(spark, small):
+    first = jobs.latest_events(spark, small).count()
+    jobs.adhoc_sql(spark, small, "SELECT 1")
+    assert jobs.latest_events(spark, small).count() == first
+    spark.sql("DROP TABLE default.ad_events_latest")
+    assert jobs.latest_events(spark.newSession(), small).count() == first
+
+
+def test_click_model_scores_are_probabilities(spark, small):
+    scores = jobs.click_model_score(spark, small)
+    assert scores.count() == jobs.latest_events(spark, small).count()
+    assert scores.where("click_probability < 0 OR click_probability > 1").count() == 0

@@ -32,7 +32,7 @@ IDENTITY_TERMS = (
 )
 LENGTHS = (5, 8)
 #: Labelled texts per class to fit on, and how many n-grams are kept.
-TEXTS_PER_CLASS = 4000
+TEXTS_PER_CLASS = 1500
 FEATURES = 1024
 MIN_TEXTS = 3
 #: How many times more frequent a kept n-gram is in one class than in the other;
@@ -70,10 +70,14 @@ def grams_of(text: str) -> np.ndarray:
 def _select(grams: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
     """The n-grams whose share of texts differs most between the classes, by
     the two-proportion z statistic."""
-    values, where = np.unique(np.concatenate(grams), return_inverse=True)
-    labels = np.repeat(toxic, [len(g) for g in grams])
-    inside = np.bincount(where[labels == 1], minlength=len(values))
-    outside = np.bincount(where[labels == 0], minlength=len(values))
+    # Classes are counted one after the other, to sort half as much at a time.
+    found = [np.unique(np.concatenate([np.zeros(0, np.uint32), *[g for g, y in zip(grams, toxic) if y == label]]),
+                       return_counts=True) for label in (1, 0)]
+    found = [(v[c >= MIN_TEXTS - 1], c[c >= MIN_TEXTS - 1]) for v, c in found]
+    values = np.union1d(found[0][0], found[1][0])
+    inside, outside = np.zeros(len(values)), np.zeros(len(values))
+    for total, (own, counts) in zip((inside, outside), found):
+        total[np.searchsorted(values, own)] = counts
     n, m = max(1, toxic.sum()), max(1, (1 - toxic).sum())
     pooled = (inside + outside) / (n + m)
     z = (inside / n - outside / m) / np.sqrt(pooled * (1 - pooled) * (1 / n + 1 / m) + 1e-12)

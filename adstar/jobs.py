@@ -20,11 +20,12 @@ from adstar.operators import modeling as M
 from adstar.operators import normalize as N
 from adstar.operators import quality as Q
 from adstar.operators import reports as R
+from adstar.plans import history as H
 from adstar.plans import incremental as INC
 from adstar.plans import load as L
 from adstar.plans import suite as S
 from adstar.sources import warehouse as W
-from adstar.sources.raw import RawTables
+from adstar.sources.raw import RawTables, read_raw_table
 
 
 def star_schema(spark: SparkSession, data_dir: str, with_lines: bool = False) -> N.StarSchema:
@@ -334,6 +335,47 @@ def load_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.load_summary(spark, result)
 
 
+def load_csv_exports(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load CSV files of campaigns and users and event text files into the four
+    tables; rows stored per table.  The tables stay under ``root``, where
+    :func:`adstar.plans.load.stored_reports` reads them."""
+    result = L.load_exports(spark, read_raw_table(spark, data_dir, "csv_exports"),
+                            read_raw_table(spark, data_dir, "ad_event_lines"),
+                            root or W.job_folder(spark, "load_csv_exports"))
+    return L.load_summary(spark, result).withColumnRenamed("rows_written", "rows_stored")
+
+
+def user_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Every version of each user's profile, from all deliveries of user files.
+    ``root`` adds new deliveries to the history kept there."""
+    return H.apply_user_deliveries(spark, read_raw_table(spark, data_dir, "csv_exports"),
+                                   root or W.job_folder(spark, "user_history"))
+
+
+def events_with_user_at_impression(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Impressions with the profile each user had at the time."""
+    return H.events_with_user_at_impression(star_schema(spark, data_dir).events.table,
+                                            user_history(spark, data_dir, root))
+
+
+def user_engagement_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one JSON document per user and day, for a document store, and
+    return the documents as stored."""
+    star = star_schema(spark, data_dir)
+    documents = A.user_engagement_documents(star.events.table, star.users.table, star.interests.table,
+                                            star.campaigns.table)
+    path = W.job_folder(spark, "user_engagement_documents")
+    times = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    documents.write.options(**times).json(path)
+    return spark.read.schema(documents.schema).options(**times).json(path)
+
+
+def stream_late_event_audit(spark: SparkSession, data_dir: str, allowance: str = "2 hours") -> DataFrame:
+    """Impressions per delivery file that the hourly stream drops as too late."""
+    raw = RawTables.from_dir(spark, data_dir)
+    return Q.late_event_audit(star_schema(spark, data_dir).events.accepted, raw.events, allowance)
+
+
 def report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the window once, write the seven reports as CSV, drop the window."""
     star = star_schema(spark, data_dir)

@@ -431,3 +431,20 @@ def ctr_by_exposure(events: DataFrame) -> DataFrame:
     per = (events.withColumn("exposure", F.row_number().over(order).cast("long")).groupBy("exposure")
            .agg(_count().alias("impressions"), F.count_if("WasClicked").alias("clicks")))
     return per.withColumn("ctr", rate("clicks", "impressions"))
+
+
+def user_engagement_documents(events: DataFrame, users: DataFrame, interests: DataFrame,
+                              campaigns: DataFrame) -> DataFrame:
+    """One nested document per user and day: profile, interests in order, and
+    every impression by time."""
+    impression = F.struct("Timestamp", "EventID", "CampaignID", "AdvertiserName", "Device", "WasClicked", "AdRevenue")
+    days = (events.join(campaigns.select("CampaignID", "AdvertiserName"), "CampaignID")
+            .groupBy("UserID", F.to_date("Timestamp").alias("day"))
+            .agg(F.sort_array(F.collect_list(impression)).alias("impressions")))
+    listed = interests.groupBy("UserID").agg(F.sort_array(F.collect_list("Interest")).alias("interests"))
+    profiles = users.join(listed, "UserID", "left")
+    ordered = F.transform("impressions", lambda i: F.struct(*[i[c].alias(c) for c in (
+        "EventID", "Timestamp", "CampaignID", "AdvertiserName", "Device", "WasClicked", "AdRevenue")]))
+    return days.join(profiles, "UserID").select(
+        "UserID", "day", "Age", "Gender", "Location",
+        F.coalesce("interests", F.array().cast("array<string>")).alias("interests"), ordered.alias("impressions"))

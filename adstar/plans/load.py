@@ -10,13 +10,16 @@ normalising them twice.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adstar.operators import normalize as N
-from adstar.schemas import PRIMARY_KEYS, TABLES
+from adstar.operators import reports as R
+from adstar.schemas import PRIMARY_KEYS, RAW_CAMPAIGN_COLUMNS, RAW_USER_COLUMNS, TABLES
+from adstar.sources.csv_exports import split_exports
 from adstar.sources.raw import RawTables
 from adstar.sources.warehouse import Warehouse, job_folder, new_run_id, write_counted
 
@@ -62,6 +65,30 @@ def load_dataset(spark: SparkSession, raw: RawTables, root: str,
                  run_id: str | None = None) -> LoadResult:
     """Normalise ``raw`` into Campaigns, Users, UsersInterests and AdEvents
     under ``root``, parents first, and publish them if every check passes."""
+    return _load(spark, N.normalize_campaigns(raw.campaigns), N.normalize_users(raw.users),
+                 lambda users, campaigns: N.normalize_ad_events(raw.events, users, campaigns), root, run_id)
+
+
+def load_exports(spark: SparkSession, exports: DataFrame, event_lines: DataFrame, root: str,
+                 run_id: str | None = None) -> LoadResult:
+    """As :func:`load_dataset`, from whole CSV files of campaigns and users and
+    the lines of event text files."""
+    campaigns, odd_campaigns = split_exports(exports, "campaigns", RAW_CAMPAIGN_COLUMNS)
+    users, odd_users = split_exports(exports, "users", RAW_USER_COLUMNS)
+    return _load(spark, _with_rejects(N.normalize_campaigns(campaigns), odd_campaigns),
+                 _with_rejects(N.normalize_users(users), odd_users),
+                 lambda users, campaigns: N.normalize_event_lines(event_lines, users, campaigns), root, run_id)
+
+
+def _with_rejects(result: N.Normalized, misshapen: DataFrame) -> N.Normalized:
+    """Quarantine records that do not fit their header too, once per place."""
+    once = misshapen.dropDuplicates(N.SOURCE)
+    return replace(result, rejected=result.rejected.unionByName(once, allowMissingColumns=True))
+
+
+def _load(spark: SparkSession, campaigns: N.Normalized, users: N.Normalized,
+          events_of: Callable[[N.Normalized, N.Normalized], N.Normalized], root: str,
+          run_id: str | None) -> LoadResult:
     wh = Warehouse(spark, root)
     run_id = run_id or new_run_id()
     rows: dict[str, int] = {}
@@ -72,14 +99,12 @@ def load_dataset(spark: SparkSession, raw: RawTables, root: str,
         quarantined[name] = write_counted(result.rejected, wh.run_path(run_id, f"_quarantine/{name}"))
         return spark.read.parquet(wh.run_path(run_id, name))
 
-    campaigns = N.normalize_campaigns(raw.campaigns)
-    users = N.normalize_users(raw.users)
     staged_campaigns = stage("Campaigns", campaigns)
     staged_users = stage("Users", users)
     staged_interests = stage("UsersInterests", N.normalize_user_interests(users))
     parents_users = N.Normalized(staged_users, users.rejected, N.USER_COLUMNS)
     parents_campaigns = N.Normalized(staged_campaigns, campaigns.rejected, N.CAMPAIGN_COLUMNS)
-    staged_events = stage("AdEvents", N.normalize_ad_events(raw.events, parents_users, parents_campaigns))
+    staged_events = stage("AdEvents", events_of(parents_users, parents_campaigns))
 
     staged = {"Campaigns": staged_campaigns, "Users": staged_users,
               "UsersInterests": staged_interests, "AdEvents": staged_events}
@@ -97,6 +122,15 @@ def load_summary(spark: SparkSession, result: LoadResult) -> DataFrame:
                                  "table_name string, rows_written bigint")
 
 
+def stored_reports(spark: SparkSession, root: str, anchor: str = R.DEFAULT_ANCHOR,
+                   months: int = R.DEFAULT_MONTHS) -> dict[str, DataFrame]:
+    """The seven window reports over the tables published under ``root``, also by
+    an earlier session."""
+    wh = Warehouse(spark, root)
+    return R.window_reports(R.latest_events(wh.table("AdEvents"), anchor, months),
+                            wh.table("Campaigns"), wh.table("Users"))
+
+
 def cascade_delete(spark: SparkSession, wh: Warehouse, user_ids, campaign_ids,
                    run_id: str | None = None) -> dict[str, int]:
     """Remove users and campaigns with every interest and impression that

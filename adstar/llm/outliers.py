@@ -4,7 +4,8 @@ Each document gets counts (words, symbols, repeated lines and passages).  Two
 plain rules reject the worst.  The rest are judged within their language and
 source: a minimum-covariance-determinant fit finds the centre and spread of the
 most regular half of a group, and a document too far from it in Mahalanobis
-distance is rejected.
+distance is rejected.  Where a source has too few documents for a fit, its whole
+language is the group, and where that has too few, all documents are.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ MAX_DISTANCE = 35.0
 #: Least standard deviation of each statistic.  Most groups have no symbols or
 #: repeats at all in their regular half, which would make any symbol an outlier.
 SPREAD_FLOOR = (0.1, 0.1, 0.1)
-#: A smaller group has too few rows for a fit; only the plain rules apply to it.
+#: A smaller source is judged by its language, a smaller language by all documents.
 MIN_GROUP = 50
 MAX_STEPS = 60
 #: A fit is settled when its log-determinant moves by no more than this.  The
@@ -131,14 +132,17 @@ def robust_distances(stats: DataFrame, keys: list[str]) -> DataFrame:
     medians.  Each step fits the half nearest under the last fit, which lowers
     the determinant, until no group's determinant moves by over ``TOLERANCE``.  Raises if
     that takes more than ``MAX_STEPS``.  ``stats`` is read once a step, so it
-    should be a stored table.
+    should be cheap to read.  What is known per group is stored, so that its size
+    is known and small tables are joined without moving ``stats``.
     """
-    medians = stats.groupBy(*keys).agg(*[F.percentile_approx(a, 0.5, 1000).alias(f"m{a}") for a in AXES])
+    medians = stage(stats.groupBy(*keys).agg(*[F.percentile_approx(a, 0.5, 1000).alias(f"m{a}") for a in AXES]),
+                    "outlier-medians")
     near = reduce(lambda s, t: s + t, [((F.col(a) - F.col(f"m{a}")) / f) ** 2 for a, f in zip(AXES, SPREAD_FLOOR)])
     measured = stats.join(medians, keys).select(*keys, *AXES, near.alias("distance"))
     last = None
     for _ in range(MAX_STEPS):
-        halves = measured.groupBy(*keys).agg(F.percentile_approx("distance", 0.5, 1000).alias("half"))
+        halves = stage(measured.groupBy(*keys).agg(F.percentile_approx("distance", 0.5, 1000).alias("half")),
+                       "outlier-halves")
         fit = stage(_fit(measured.join(halves, keys).where("distance <= half"), keys), "outlier-fit")
         if last is not None:
             change = fit.join(last.select(*keys, F.col("log_det").alias("before")), keys).agg(
@@ -150,27 +154,53 @@ def robust_distances(stats: DataFrame, keys: list[str]) -> DataFrame:
     raise RuntimeError(f"the covariance fits still change after {MAX_STEPS} steps")
 
 
+def _with_fits(passed: DataFrame) -> DataFrame:
+    """One row per document and fit that it takes part in, named by ``fit``;
+    ``judged`` marks the one fit that decides on the document.
+
+    A fit over a language takes in its large sources too, and one over all
+    documents every language.  Word lengths differ between languages, so there
+    they are measured from the median of the document's own language.
+    """
+    sources = passed.groupBy("group_lang", "group_source").agg(F.count(F.lit(1)).alias("n"))
+    languages = sources.groupBy("group_lang").agg(F.sum("n").alias("lang_n"), F.min("n").alias("least"))
+    usual = passed.groupBy("group_lang").agg(F.percentile_approx("x", 0.5, 1000).alias("usual_x"))
+    groups = stage(sources.join(languages, "group_lang").join(usual, "group_lang"), "outlier-groups")
+    large, large_lang = F.col("n") >= MIN_GROUP, F.col("lang_n") >= MIN_GROUP
+    some_small = not groups.where(~large_lang).isEmpty()
+
+    def fit(level: int, lang: Column, source: Column) -> Column:
+        return F.struct(F.lit(level).alias("level"), lang.alias("lang"), source.alias("source"))
+
+    fits = F.array_compact(F.array(
+        F.when(large, fit(0, F.col("group_lang"), F.col("group_source"))),
+        F.when(large_lang & (F.col("least") < MIN_GROUP), fit(1, F.col("group_lang"), F.lit(""))),
+        F.when(F.lit(some_small), fit(2, F.lit(""), F.lit("")))))
+    own = F.when(large, 0).when(large_lang, 1).otherwise(2)
+    groups = groups.select("group_lang", "group_source", "usual_x", fits.alias("fits"), own.alias("own"))
+    return (passed.join(groups, ["group_lang", "group_source"]).withColumn("fit", F.explode("fits"))
+            .withColumn("judged", F.col("fit.level") == F.col("own"))
+            .withColumn("x", F.when(F.col("fit.level") == 2, F.col("x") - F.col("usual_x")).otherwise(F.col("x")))
+            .drop("fits", "own", "usual_x"))
+
+
 def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
           source_col: str = "source") -> DataFrame:
     """One row per document: its id, the five counts, ``base_failed`` and
     ``kept``.
 
-    The fit of a group uses the documents that pass the plain rules; with fewer
-    than ``MIN_GROUP`` of them, those rules alone decide.  Null languages and
-    sources form groups of their own.  Other columns are ignored.
+    Fits use the documents that pass the plain rules, and each of these is judged
+    by one fit.  Null languages and sources form groups of their own.  Other
+    columns are ignored.
     """
     renamed = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                           F.coalesce(F.col(lang_col), F.lit("")).alias("group_lang"),
                           F.coalesce(F.col(source_col), F.lit("")).alias("group_source"))
-    keys = ["group_lang", "group_source"]
     counted = stage(text_counts(renamed).drop("text")
                     .withColumn("base_failed", base_failed())
                     .withColumns(dict(zip(AXES, statistics()))), "text-counts")
-    passed = counted.where("not base_failed")
-    large = passed.groupBy(*keys).count().where(F.col("count") >= MIN_GROUP).select(*keys)
-    judged = passed.join(large, keys, "left_semi")
     outputs = ["id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
-    fitted = robust_distances(judged, keys).select(*outputs, (F.col("distance") <= MAX_DISTANCE).alias("kept"))
-    small = passed.join(large, keys, "left_anti").select(*outputs, F.lit(True).alias("kept"))
+    fitted = (robust_distances(_with_fits(counted.where("not base_failed")), ["fit"]).where("judged")
+              .select(*outputs, (F.col("distance") <= MAX_DISTANCE).alias("kept")))
     failed = counted.where("base_failed").select(*outputs, F.lit(False).alias("kept"))
-    return fitted.unionByName(small).unionByName(failed).withColumnRenamed("id", id_col)
+    return fitted.unionByName(failed).withColumnRenamed("id", id_col)

@@ -2,104 +2,134 @@
 were changed.
 
 Texts become templates: every number, name and unit turns into a placeholder of
-its type.  Windows of template words are joined by hash.  Each hit proposes one
-alignment of a question with a text, which is then compared word by word: most
-words must agree, and the replaced values must correspond one to one.
+its type.  Windows of template words are joined by hash.  Each hit proposes a
+shift between a question and a text.  Neighbouring shifts are compared together,
+word by word, since a value of more or fewer words moves the rest: most words must
+agree, and the replaced values must correspond one to one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WINDOW = 5
 #: Share of a question's words that must stand in the text at their places.
 MIN_COVERAGE = 0.6
+#: Shifts up to this many words apart belong to one copy of a question.
+MAX_DRIFT = 8
 #: Question windows are sent to every executor up to this many, about 50 MB;
 #: a larger set is joined by shuffling.
 MAX_BROADCAST_WINDOWS = 1_000_000
 
 NUMBER, UNIT, NAME = "\u0001", "\u0002", "\u0003"
+#: Stands between the words of one name.
+JOINT = "\u0004"
 UNITS = ("mm cm m km in ft yd mi mg g kg t lb oz ml cl l gal s min h hr hrs hours minutes seconds days weeks "
          "months years percent dollars euros pounds usd eur gbp kb mb gb tb w kw v hz mph kmh").split()
 
 
 def _spaced(text: Column) -> Column:
-    """One token per number: no separators inside, no unit attached."""
+    """One token per number and name: no separators inside, no unit attached."""
     joined = F.regexp_replace(text, r"[.,](?<=[0-9].)(?=[0-9])", "")
-    return F.regexp_replace(joined, r"([0-9])(?=\p{L})", "$1 ")
+    apart = F.regexp_replace(joined, r"([0-9])(?=\p{L})", "$1 ")
+    return F.regexp_replace(apart, r" (?=\p{Lu})(?<=[\p{Ll}\p{N},;:] \p{Lu}[\p{L}\p{M}]{0,40} )", JOINT)
 
 
 def value_words(text: Column) -> Column:
     """Lower-case words and numbers of a text."""
-    return F.array_remove(F.split(F.lower(_spaced(text)), r"[^\p{L}\p{M}\p{N}]+"), "")
+    return F.array_remove(F.split(F.lower(_spaced(text)), rf"[^\p{{L}}\p{{M}}\p{{N}}{JOINT}]+"), "")
 
 
 def template_words(text: Column) -> Column:
     """As ``value_words``, place by place, with placeholders for numbers, for
-    the units after them, and for names: capitalised words inside a sentence."""
-    names = F.regexp_replace(_spaced(text), r"\p{Lu}(?<=[\p{Ll}\p{N},;:] \p{Lu})[\p{L}\p{M}]*", NAME)
+    the units after them, and for names: capitalised words inside a sentence,
+    several in a row being one name."""
+    names = F.regexp_replace(_spaced(text), rf"\p{{Lu}}(?<=[\p{{Ll}}\p{{N}},;:] \p{{Lu}})[\p{{L}}\p{{M}}{JOINT}]*", NAME)
     numbers = F.regexp_replace(F.lower(names), r"\p{N}+", NUMBER)
     units = F.regexp_replace(numbers, rf"(?<={NUMBER} )(?:{'|'.join(UNITS)})(?![\p{{L}}\p{{M}}])", UNIT)
     return F.array_remove(F.split(units, rf"[^\p{{L}}\p{{M}}{NUMBER}{UNIT}{NAME}]+"), "")
 
 
-def _windows(frame: DataFrame, step: int) -> DataFrame:
+def _windows(frame: DataFrame) -> DataFrame:
     """Replace ``template`` by one row per window: its place and hash."""
     places = F.expr(f"if(size(template) < {WINDOW}, cast(array() as array<int>), "
-                    f"sequence(0, size(template) - {WINDOW}, {step}))")
+                    f"sequence(0, size(template) - {WINDOW}))")
     hashes = F.transform(places, lambda i: F.xxhash64(F.slice("template", i + 1, WINDOW)))
     others = [c for c in frame.columns if c != "template"]
-    return frame.select(*others, F.posexplode(hashes).alias("place", "hash")).withColumn("place", F.col("place") * step)
+    return frame.select(*others, F.posexplode(hashes).alias("place", "hash"))
 
 
 def _agreement() -> list[Column]:
-    """Over one alignment: the words that agree, and whether the values in
-    placeholders correspond one to one."""
-    first = F.greatest(F.col("shift"), F.lit(0))
-    skipped = first - F.col("shift")
-    size = F.size("item_template") - skipped
-
-    def cut(name: str, start: Column) -> Column:
-        return F.slice(name, start + 1, size)
-
-    pairs = F.arrays_zip(cut("template", first).alias("a"), cut("item_template", skipped).alias("b"),
-                         cut("words", first).alias("x"), cut("item_words", skipped).alias("y"))
-    same = F.filter(pairs, lambda p: p["a"] == p["b"])
-    slots = F.array_distinct(F.transform(
-        F.filter(same, lambda p: p["a"].isin(NUMBER, UNIT, NAME)), lambda p: F.struct(p["a"], p["x"], p["y"])))
-    theirs = F.array_distinct(F.transform(slots, lambda p: F.struct(p["a"], p["x"])))
-    ours = F.array_distinct(F.transform(slots, lambda p: F.struct(p["a"], p["y"])))
-    consistent = (F.size(slots) == F.size(theirs)) & (F.size(slots) == F.size(ours))
-    return [F.size(same).alias("agreeing"), consistent.alias("consistent")]
+    """Over one shift and its neighbours: the question's words that agree, and
+    whether the values in placeholders correspond one to one.
 
-
-def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-               item_col: str = "item_id", item_text_col: str = "text", min_coverage: float = MIN_COVERAGE) -> DataFrame:
-    """Documents that hold a question of ``benchmark``: the document's id, the
-    item's id and ``coverage``, the share of its words found in place.
+    ``near`` holds the shifts, each with the first and last place in the question
+    where a window was found under it.  A word is looked up under the shift whose
+    windows are nearest to it among those under which it agrees.
+    """
+    pairs = F.expr(f"""
+        filter(transform(sequence(0, size(item_template) - 1), j -> struct(
+            item_template[j] as a, item_words[j] as y,
+            array_min(transform(
+                filter(near, n -> get(template, j + n.shift) = item_template[j]),
+                n -> struct(greatest(n.first - j, j - n.last - {WINDOW - 1}, 0) as gap,
+                            abs(n.shift - shift) as drift, n.shift as shift))).shift as own, j as j)),
+            p -> p.own is not null)""")
+    slots = F.expr("""array_distinct(transform(filter(pairs, p -> p.a in ('%s', '%s', '%s')),
+        p -> struct(p.a as a, get(words, p.j + p.own) as x, p.y as y)))""" % (NUMBER, UNIT, NAME))
+    return [pairs, slots]
+
+
+def leaked_texts(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
+                 item_text_col: str = "text", min_coverage: float = MIN_COVERAGE) -> DataFrame:
+    """Distinct texts that hold a question of ``benchmark``: ``text_key`` (MD5 of
+    the text), ``item`` and ``coverage``, the share of its words found in place.
 
     Questions are indexed at every word and texts at every fifth, so nine
-    template words in a row always meet.  Questions of fewer than five words,
-    null and empty texts are never found.  Repeated rows give repeated results.
-    Other columns are ignored.
+    template words in a row always meet.
     """
     items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("item_text")).distinct()
-    item_windows = (items.select("item", F.col("item_text"), template_words(F.col("item_text")).alias("template"))
-                    .transform(_windows, 1).withColumnRenamed("place", "item_place"))
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.md5(text_col).alias("key"))
-    text_windows = texts.select("key", template_words(F.col("text")).alias("template")).transform(_windows, WINDOW)
+    item_windows = (items.select("item", "item_text", template_words(F.col("item_text")).alias("template"))
+                    .transform(_windows).withColumnRenamed("place", "item_place"))
+    texts = docs.select(F.col(text_col).alias("text"), F.md5(text_col).alias("text_key"))
+    text_windows = texts.select("text_key", template_words(F.col("text")).alias("template")).transform(_windows)
+    text_windows = text_windows.where(F.col("place") % WINDOW == 0)
     if item_windows.count() <= MAX_BROADCAST_WINDOWS:
         item_windows = F.broadcast(item_windows)
-    shift = (F.col("place") - F.col("item_place")).alias("shift")
-    proposed = text_windows.join(item_windows, "hash").select("key", "item", "item_text", shift).distinct()
-    compared = (texts.join(proposed, "key")
-                .select("id", "item", "shift", template_words(F.col("text")).alias("template"),
-                        value_words(F.col("text")).alias("words"),
-                        template_words(F.col("item_text")).alias("item_template"),
-                        value_words(F.col("item_text")).alias("item_words"))
-                .select("id", "item", F.size("item_template").alias("size"), *_agreement()))
-    return (compared.where("consistent").withColumn("coverage", F.col("agreeing") / F.col("size"))
+    question = ["text_key", "item", "item_text"]
+    shifts = (text_windows.join(item_windows, "hash")
+              .groupBy(*question, (F.col("place") - F.col("item_place")).alias("shift"))
+              .agg(F.min("item_place").alias("first"), F.max("item_place").alias("last")))
+    around = Window.partitionBy(*question).orderBy("shift").rangeBetween(-MAX_DRIFT, MAX_DRIFT)
+    proposed = shifts.withColumn("near", F.collect_list(F.struct("shift", "first", "last")).over(around))
+    # Exploded, so that the words are split once a row and not once per word compared.
+    split = F.struct(template_words(F.col("text")).alias("template"), value_words(F.col("text")).alias("words"),
+                     template_words(F.col("item_text")).alias("item_template"),
+                     value_words(F.col("item_text")).alias("item_words"))
+    words = (texts.join(proposed, "text_key")
+             .select("text_key", "item", "shift", "near", F.explode(F.array(split)).alias("split"))
+             .select("text_key", "item", "shift", "near", "split.*"))
+    pairs, slots = _agreement()
+    compared = words.withColumn("pairs", pairs).withColumn("slots", slots)
+    theirs = F.array_distinct(F.transform("slots", lambda p: F.struct(p["a"], p["x"])))
+    ours = F.array_distinct(F.transform("slots", lambda p: F.struct(p["a"], p["y"])))
+    return (compared.where((F.size("slots") == F.size(theirs)) & (F.size("slots") == F.size(ours)))
+            .withColumn("coverage", F.size("pairs") / F.size("item_template"))
             .where(F.col("coverage") >= min_coverage)
+            .groupBy("text_key", "item").agg(F.max("coverage").alias("coverage")))
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+               item_col: str = "item_id", item_text_col: str = "text", min_coverage: float = MIN_COVERAGE) -> DataFrame:
+    """Documents that hold a question of ``benchmark``: the document's id, the
+    item's id and ``coverage``, the share of its words found in place.
+
+    Questions of fewer than five words, null and empty texts are never found.  An
+    id and item are listed once, however often they meet.  Other columns are
+    ignored.
+    """
+    leaked = leaked_texts(docs, benchmark, text_col, item_col, item_text_col, min_coverage)
+    return (docs.select(F.col(id_col).alias("id"), F.md5(text_col).alias("text_key")).join(leaked, "text_key")
             .groupBy("id", "item").agg(F.max("coverage").alias("coverage"))
             .select(F.col("id").alias(id_col), F.col("item").alias(item_col), "coverage"))

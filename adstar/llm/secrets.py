@@ -4,7 +4,8 @@ together.
 A key assignment, an access identifier or a long hexadecimal run is reported
 wherever it stands.  A user name, an unlabelled token or an address is not: it
 is a part of a credential, and is reported only where a complementary part
-stands within the same scope.  That is an interval join of the parts of a text.
+stands within the same scope and one of the two is a secret.  That is an interval
+join of the parts of a text.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ PATTERNS = {
     "secret": (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,}", 0, 20),
     "endpoint": (r"(?i)\b[a-z][a-z0-9+.-]*://[^\x00-\x20\"'<>]+", 0, 8),
 }
+#: Up to the next slash, hyphen or underscore of a URL.
+URL_PIECE = r"""((?:\b[A-Za-z][A-Za-z0-9+.-]*://|\G(?!\A))[^\x00-\x20"'<>/_-]*)[/_-]"""
 SPAN = "struct<start:int,rank:int,end:int>"
 
 
@@ -68,37 +71,51 @@ def find_spans(text: Column, kind: str) -> Column:
 
 def scan(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Add ``base`` (spans of the kinds reported anywhere) and ``weak`` (parts
-    not yet linked) to ``docs``.  A null text has none."""
+    not yet linked) to ``docs``.  A null text has none.
+
+    Paths and titles in a URL are no secrets: there, slashes, hyphens and
+    underscores separate words.
+    """
     text = F.coalesce(F.col(text_col), F.lit(""))
+    split_urls = F.when(text.contains("://"), F.regexp_replace(text, URL_PIECE, "$1.")).otherwise(text)
     return docs.withColumns({
         "base": F.sort_array(F.concat(*[find_spans(text, k) for k in BASE_KINDS])),
-        "weak": F.sort_array(F.concat(*[find_spans(text, k) for k in KINDS[3:]]))})
+        "weak": F.sort_array(F.concat(*[find_spans(split_urls if k == "secret" else text, k) for k in KINDS[3:]]))})
 
 
 def link(scanned: DataFrame, keys: list[str], scope: int = SCOPE) -> DataFrame:
     """``keys`` and ``linked``: the weak spans that have a part of another role
-    within ``scope`` characters.
+    within ``scope`` characters, where one of both is a secret.
 
-    Parts meet by text and by stretch of ``scope`` characters, so a pair is
-    compared only within neighbouring stretches.  A weak part that overlaps a
-    base span is the same secret and is left out.
+    Parts meet by text and by stretch of ``scope`` characters.  Each is entered
+    under every stretch that it covers, so a pair is compared only where it is
+    near.  A weak part that overlaps a base span is the same secret and is left
+    out, and so is an unlabelled token that is the value of an identifier.
     """
     role = F.create_map(*[F.lit(x) for k, kind in enumerate(KINDS) for x in (k, ROLES[kind])])
     parts = (scanned.where(F.size("weak") > 0)
              .select(*keys, F.explode(F.concat("base", "weak")).alias("part"))
-             .select(*keys, "part", role[F.col("part.rank")].alias("role"),
-                     F.expr(f"part.start div {scope}").alias("stretch")))
-    others = parts.select(*[F.col(k).alias(f"other_{k}") for k in keys], F.col("part").alias("other"),
-                          F.col("role").alias("other_role"),
-                          F.explode(F.array(*[F.col("stretch") + d for d in (-1, 0, 1)])).alias("near"))
+             .withColumn("role", role[F.col("part.rank")]))
+
+    def entered(frame: DataFrame) -> DataFrame:
+        return frame.withColumn("stretch", F.explode(F.expr(f"sequence(part.start div {scope}, part.end div {scope})")))
+
+    def others(frame: DataFrame) -> DataFrame:
+        near = F.expr(f"sequence((part.start - {scope}) div {scope}, (part.end + {scope}) div {scope})")
+        return frame.select(*[F.col(k).alias(f"other_{k}") for k in keys], F.col("part").alias("other"),
+                            F.col("role").alias("other_role"), F.explode(near).alias("near"))
+
     same_text = [F.col(k).eqNullSafe(F.col(f"other_{k}")) for k in keys]
-    near = [F.col("stretch") == F.col("near"), F.abs(F.col("part.start") - F.col("other.start")) <= scope,
-            F.col("role") != F.col("other_role")]
-    weak = parts.where(F.col("part.rank") >= len(BASE_KINDS))
-    linked = weak.join(others, [*same_text, *near], "left_semi")
-    overlapping = (F.col("part.start") < F.col("other.end")) & (F.col("other.start") < F.col("part.end"))
-    base = others.where(F.col("other.rank") < len(BASE_KINDS))
-    linked = linked.join(base, [*same_text, F.col("stretch") == F.col("near"), overlapping], "left_anti")
+    meets = [*same_text, F.col("stretch") == F.col("near")]
+    weak, other_base = F.col("part.rank") >= len(BASE_KINDS), F.col("other.rank") < len(BASE_KINDS)
+    gap = F.greatest(F.col("part.start") - F.col("other.end"), F.col("other.start") - F.col("part.end"))
+    named = (F.col("part.rank") == KINDS.index("secret")) & (F.col("other.rank") == KINDS.index("identifier"))
+    covered = (entered(parts.where(weak)).join(others(parts), [*meets, gap < 0, other_base | named], "left_semi")
+               .select(*[F.col(k).alias(f"other_{k}") for k in keys], F.col("part").alias("other")))
+    parts = parts.join(covered, [*same_text, F.col("part") == F.col("other")], "left_anti")
+    complements = (F.col("role") != F.col("other_role")) & ((F.col("role") == "secret") | (F.col("other_role") == "secret"))
+    linked = entered(parts.where(weak)).join(others(parts), [*meets, gap >= 0,
+                                                             F.abs(F.col("part.start") - F.col("other.start")) <= scope, complements], "left_semi")
     return linked.groupBy(*keys).agg(F.collect_set("part").alias("linked"))
 
 

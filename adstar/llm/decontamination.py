@@ -86,15 +86,14 @@ def leaked_texts(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
     """Distinct texts that hold a question of ``benchmark``: ``text_key`` (MD5 of
     the text), ``item`` and ``coverage``, the share of its words found in place.
 
-    Questions are indexed at every word and texts at every fifth, so nine
-    template words in a row always meet.
+    Texts and questions are indexed at every word, so five template words in a
+    row always meet.
     """
     items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("item_text")).distinct()
     item_windows = (items.select("item", "item_text", template_words(F.col("item_text")).alias("template"))
                     .transform(_windows).withColumnRenamed("place", "item_place"))
     texts = docs.select(F.col(text_col).alias("text"), F.md5(text_col).alias("text_key"))
     text_windows = texts.select("text_key", template_words(F.col("text")).alias("template")).transform(_windows)
-    text_windows = text_windows.where(F.col("place") % WINDOW == 0)
     if item_windows.count() <= MAX_BROADCAST_WINDOWS:
         item_windows = F.broadcast(item_windows)
     question = ["text_key", "item", "item_text"]

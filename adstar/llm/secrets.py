@@ -21,7 +21,7 @@ BASE_KINDS = KINDS[:3]
 #: What a span of each kind contributes to a credential.
 ROLES = {"assign": "secret", "access": "identifier", "hex": "secret",
          "identifier": "identifier", "secret": "secret", "endpoint": "endpoint"}
-#: Parts belong together if they start at most this many characters apart.
+#: Parts belong together if at most this many characters stand between them.
 SCOPE = 200
 
 ASSIGN = (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
@@ -114,8 +114,7 @@ def link(scanned: DataFrame, keys: list[str], scope: int = SCOPE) -> DataFrame:
                .select(*[F.col(k).alias(f"other_{k}") for k in keys], F.col("part").alias("other")))
     parts = parts.join(covered, [*same_text, F.col("part") == F.col("other")], "left_anti")
     complements = (F.col("role") != F.col("other_role")) & ((F.col("role") == "secret") | (F.col("other_role") == "secret"))
-    linked = entered(parts.where(weak)).join(others(parts), [*meets, gap >= 0,
-                                                             F.abs(F.col("part.start") - F.col("other.start")) <= scope, complements], "left_semi")
+    linked = entered(parts.where(weak)).join(others(parts), [*meets, gap.between(0, scope), complements], "left_semi")
     return linked.groupBy(*keys).agg(F.collect_set("part").alias("linked"))
 
 

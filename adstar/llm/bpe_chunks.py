@@ -26,6 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adstar.llm.bitmaps import gather_bitmap
 from adstar.llm.staging import stage
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -114,15 +115,6 @@ def text_key(text: Column) -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
 
 
-def _bitmap(slots: DataFrame) -> np.ndarray:
-    """Which of the filter's slots occur, gathered as 32 slots a row."""
-    words = (slots.groupBy(F.expr("cast(slot div 32 as int)").alias("word"))
-             .agg(F.expr("bit_or(shiftleft(1, cast(slot % 32 as int)))").alias("bits")).toPandas())
-    bitmap = np.zeros(FILTER_BITS // 32, np.int32)
-    bitmap[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int32)
-    return bitmap
-
-
 def encode_texts(texts: DataFrame, vocabulary_path: str, text_col: str = "text") -> DataFrame:
     """Encode every distinct text and decode it again.
 
@@ -147,7 +139,7 @@ def encode_texts(texts: DataFrame, vocabulary_path: str, text_col: str = "text")
     named = stage(keyed.mapInPandas(name_chunks, "slot int, text_key binary, place int, chunk binary"), "chunk-names")
     repeated = named.groupBy("chunk").count().where("count > 1")
     slots = stage(named.join(repeated, "chunk", "left_semi").select("slot").distinct(), "sharing-texts")
-    sharing = spark.sparkContext.broadcast(_bitmap(slots))
+    sharing = spark.sparkContext.broadcast(gather_bitmap(slots, FILTER_BITS))
 
     def is_sharing(slot: int) -> bool:
         return bool(sharing.value[slot >> 5] >> (slot & 31) & 1)

@@ -8,8 +8,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adstar.llm import (archive, bpe_chunks, decontamination, language, outliers, secrets, sharding, simhash,
-                        token_counts, toxicity)
+from adstar.llm import (archive, bpe_chunks, decontamination, language, manifest, outliers, phrases, pieces, secrets,
+                        sharding, simhash, token_counts, toxicity)
 from adstar.sources.warehouse import job_folder
 
 
@@ -118,3 +118,36 @@ def encoding_digests(docs: DataFrame) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def prove_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the manifest of the corpus and check a received copy against it, in
+    which the texts of every third document lost their capitals."""
+    docs = _table(spark, data_dir, "documents")
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+    def leaf(text: Column) -> Column:
+        return manifest.leaf(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    received = F.when(_fold(3) == 0, leaf(F.translate("text", capitals, capitals.lower())))
+    leaves = docs.select("doc_id", "lang", leaf(F.col("text")).alias("leaf"), received.alias("received"))
+    siblings = F.array_join(F.transform("path", lambda step: F.concat(step["left"], step["right"])), "")
+    return (manifest.build_manifest(leaves)
+            .select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+                    manifest.folded(F.coalesce("received", "leaf"), F.col("path")).alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest word phrases of every language."""
+    return phrases.collocations(_table(spark, data_dir, "documents"))
+
+
+def encode_document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checksums of every document's SentencePiece ids and of the text they
+    decode to, to verify exported token files with."""
+    encoded = pieces.encode_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), F.col("text"))
+    rows = _table(spark, data_dir, "documents").select("doc_id", encoded.alias("encoded"))
+    return rows.select("doc_id", F.expr("cast(octet_length(encoded.ids) div 4 as long)").alias("n_tokens"),
+                       F.sha2("encoded.ids", 256).alias("ids_sha256"),
+                       F.sha2(F.encode("encoded.decoded", "UTF-8"), 256).alias("decoded_sha256"))

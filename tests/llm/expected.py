@@ -83,3 +83,59 @@ def near_groups(prints, max_bits=2):
     for key, p in prints.items():
         least[find(p)] = min(key, least.get(find(p), key))
     return {key: least[find(p)] for key, p in prints.items()}
+
+
+def encoded(*values):
+    return "".join("-" if v is None else f"{len(str(v).encode())}:{v}" for v in values)
+
+
+def sha256(text):
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def tree(nodes):
+    """Root and each leaf's (left, right) siblings by level, eight to a parent."""
+    paths, at = [[] for _ in nodes], list(range(len(nodes)))
+    while len(nodes) > 1:
+        for path, i in zip(paths, at):
+            run = i // 8 * 8
+            path.append(("".join(nodes[run:i]), "".join(nodes[i + 1:run + 8])))
+        at = [i // 8 for i in at]
+        nodes = [sha256("".join(nodes[i:i + 8])) for i in range(0, len(nodes), 8)]
+    return nodes[0], paths
+
+
+def manifest(leaves):
+    """{id: (subroot, root, path)} of (id, group, hash) rows."""
+    groups = defaultdict(list)
+    for key, group, node in sorted(leaves, key=lambda r: r[0]):
+        groups[group].append((key, node))
+    names = sorted(groups, key=lambda g: (g is not None, (g or "").encode()))
+    trees = {g: tree([node for _, node in groups[g]]) for g in names}
+    root, above = tree([trees[g][0] for g in names])
+    return {key: (trees[g][0], root, path + up) for g, up in zip(names, above)
+            for (key, _), path in zip(groups[g], trees[g][1])}
+
+
+def collocations(rows, top=2000, least=10):
+    """(lang, rank, phrase, a, l, r, n, score) of (lang, text) rows."""
+    f, n, out = defaultdict(Counter), Counter(), []
+    for lang, text in rows:
+        lang = "und" if lang is None else lang
+        for piece in re.split(r"[.,;:!?\x0a-\x0d]", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")):
+            words = re.findall(r"[^\x20\x09]+", piece)
+            n[lang] += len(words)
+            f[lang].update(tuple(words[i:i + k]) for k in (1, 2, 3) for i in range(len(words) - k + 1))
+    for lang, count in f.items():
+        around = Counter()
+        for p, b in count.items():
+            if len(p) == 3 and b >= least:
+                around[p[:2]], around[p[1:]] = max(b, around[p[:2]]), max(b, around[p[1:]])
+        kept = []
+        for p, a in count.items():
+            if len(p) > 1 and a >= least and not (p in around and 100 * around[p] >= 50 * a):
+                score, k = min((1000000 * a * a // (count[p[:k]] * count[p[k:]]), k) for k in range(1, len(p)))
+                kept.append((-score, -a, " ".join(p).encode(), count[p[:k]], count[p[k:]]))
+        out += [(lang, i, p.decode(), -a, left, right, n[lang], -s)
+                for i, (s, a, p, left, right) in enumerate(sorted(kept)[:top], 1)]
+    return out

@@ -53,6 +53,12 @@ def job_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     return f"{storage_root(spark)}/adstar/{job}/{run_id or new_run_id()}"
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made in this run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def write_counted(df: DataFrame, path: str, mode: str = "overwrite",
                   fmt: str = "parquet", **options) -> int:
     """Write ``df`` and return the number of rows written, counted by an

@@ -9,10 +9,14 @@ the read.
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CRLF = "\r\n"
+#: Characters that some reader takes for the end of a line or field.
+LINE_MARKS = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x85\u2028\u2029"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 CONV_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
@@ -42,7 +46,8 @@ def record_number(uri: Column) -> Column:
 
 
 def header_field(header: Column, name: str) -> Column:
-    return F.regexp_extract(header, rf"(?m)^{name}: ([^\r\n]*)", 1)
+    """Value of a field; only a line feed starts a line."""
+    return F.regexp_extract(header, rf"(?md)^{name}: ([^\r\n]*)", 1)
 
 
 def write_archive(pages: DataFrame, path: str, record_col: str = "page_id", url_col: str = "url",
@@ -53,7 +58,7 @@ def write_archive(pages: DataFrame, path: str, record_col: str = "page_id", url_
     response and the others revisit it.  A null payload is an empty one.  Rows
     repeated in full give repeated headers over one payload; a record without a
     number is a response only where no equal payload has one.  Tabs and line
-    breaks in a URL are percent-encoded.  Other columns are ignored.
+    separators in a URL are percent-encoded.  Other columns are ignored.
     """
     spark = pages.sparkSession
     content = F.encode(F.coalesce(F.col(payload_col), F.lit("")), "UTF-8")
@@ -68,8 +73,8 @@ def write_archive(pages: DataFrame, path: str, record_col: str = "page_id", url_
     joined = described.join(originals, "address")
     is_response = F.col("record").eqNullSafe(F.col("original"))
     url = F.coalesce(F.col("url"), F.lit(""))
-    for code in (9, 10, 13):
-        url = F.replace(url, F.lit(chr(code)), F.lit(f"%{code:02X}"))
+    for mark in LINE_MARKS:
+        url = F.replace(url, F.lit(mark), F.lit(quote(mark)))
     fields = [
         F.lit("WARC/1.1"),
         F.concat(F.lit("WARC-Type: "), F.when(is_response, "response").otherwise("revisit")),

@@ -40,6 +40,9 @@ FILTER_BITS = 1 << 23
 ROWS_AT_ONCE = 64
 #: Encoded chunks that a worker keeps for the next equal one.
 RECENT_CHUNKS = 1024
+#: White space of this length is cut out before the tokenizer's pattern runs, which
+#: goes back over such a run character by character and fails on very long ones.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 FIRST_SURE = re.compile(r"(?<=\S)(?=[ \n])")
 LAST_SURE = re.compile(r"(?s).*(?<=\S)(?=[ \n])")
 #: A random value for each byte; the rolling hash is built from them.
@@ -64,12 +67,23 @@ class Codec:
         hidden = [b for b in range(256) if b not in visible]
         to_byte = {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(hidden)}
         special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
+        self.special = tuple(special)
         ranks = {bytes(map(to_byte.__getitem__, token)): i
                  for token, i in parsed["model"]["vocab"].items() if token not in special}
         self.encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
     def encode(self, text: str) -> list[int]:
-        return self.encoding.encode(text, allowed_special="all")
+        """Ids of a text.  A run of white space is a piece of its own, but for its
+        last character where more text follows."""
+        ids, start = [], 0
+        for run in LONG_SPACE.finditer(text):
+            end = run.end()
+            if end < len(text) and not text.startswith(self.special, end):
+                end -= 1
+            ids += self.encoding.encode(text[start:run.start()], allowed_special="all")
+            ids += self.encoding._encode_single_piece(text[run.start():end])
+            start = end
+        return ids + self.encoding.encode(text[start:], allowed_special="all")
 
     def decode(self, ids: list[int]) -> str:
         return self.encoding.decode(ids)

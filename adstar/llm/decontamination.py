@@ -3,24 +3,29 @@ were changed.
 
 Texts become templates: every number, name and unit turns into a placeholder of
 its type.  Windows of template words are joined by hash.  Each hit proposes a
-shift between a question and a text.  Neighbouring shifts are compared together,
-word by word, since a value of more or fewer words moves the rest: most words must
-agree, and the replaced values must correspond one to one.
+shift between a question and a text.  Hits at neighbouring shifts are chained, since
+a value of more or fewer words moves the rest, and the question is compared once,
+word by word, with the stretch of text that its chain covers: most words must agree,
+and the replaced values must correspond to those of the question.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adstar.llm.staging import stage
+
 WINDOW = 5
 #: Share of a question's words that must stand in the text at their places.
 MIN_COVERAGE = 0.6
 #: Shifts up to this many words apart belong to one copy of a question.
 MAX_DRIFT = 8
-#: Question windows are sent to every executor up to this many, about 50 MB;
-#: a larger set is joined by shuffling.
-MAX_BROADCAST_WINDOWS = 1_000_000
+#: Question windows are sent to every executor up to this size in memory; a larger
+#: set is joined by shuffling.
+MAX_BROADCAST_BYTES = 200 << 20
+#: Memory of a window besides its item's id.
+WINDOW_BYTES = 64
 
 NUMBER, UNIT, NAME = "\u0001", "\u0002", "\u0003"
 #: Stands between the words of one name.
@@ -60,25 +65,54 @@ def _windows(frame: DataFrame) -> DataFrame:
     return frame.select(*others, F.posexplode(hashes).alias("place", "hash"))
 
 
-def _agreement() -> list[Column]:
-    """Over one shift and its neighbours: the question's words that agree, and
-    whether the values in placeholders correspond one to one.
+#: A question's words that agree with the stretch of text, each looked up under the
+#: shift whose windows are nearest to it among those under which it agrees.
+AGREEING = f"""
+    filter(transform(sequence(0, size(item_template) - 1), j -> struct(
+        item_template[j] as type, item_words[j] as ours, j as j,
+        array_min(transform(filter(near, n -> get(template, j + n.shift - start) = item_template[j]),
+            n -> struct(greatest(n.first - j, j - n.last - {WINDOW - 1}, 0) as gap, n.shift as shift))).shift as shift)),
+        word -> word.shift is not null)"""
+#: What stands in place of each value of the question.
+VALUES = f"""
+    array_distinct(transform(filter(agreeing, w -> w.type in ('{NUMBER}', '{UNIT}', '{NAME}')),
+        w -> struct(w.type as type, get(words, w.j + w.shift - start) as theirs, w.ours as ours)))"""
+
+
+def _consistent(values: Column) -> Column:
+    """Whether values of a question correspond to those of a text.  A name stands
+    for one person, so names correspond one to one.  Equal numbers may become
+    different ones and the other way round, but not most of them."""
+    def distinct(own: Column, side: str) -> Column:
+        return F.size(F.array_distinct(F.transform(own, lambda v: F.struct(v["type"], v[side]))))
+
+    names, others = F.filter(values, lambda v: v["type"] == NAME), F.filter(values, lambda v: v["type"] != NAME)
+    fewer = F.least(distinct(others, "ours"), distinct(others, "theirs"))
+    return ((F.size(names) == distinct(names, "ours")) & (F.size(names) == distinct(names, "theirs"))
+            & (F.size(others) <= 2 * fewer))
 
-    ``near`` holds the shifts, each with the first and last place in the question
-    where a window was found under it.  A word is looked up under the shift whose
-    windows are nearest to it among those under which it agrees.
+
+def _chains(texts: DataFrame, questions: DataFrame) -> DataFrame:
+    """Per text and question, the cells of neighbouring shifts under which windows
+    agree: text_key, item and ``cells`` of (cell, near).
+
+    A cell spans two runs of ``MAX_DRIFT`` shifts and overlaps the next by one, so
+    hits of one copy share a cell.
     """
-    pairs = F.expr(f"""
-        filter(transform(sequence(0, size(item_template) - 1), j -> struct(
-            item_template[j] as a, item_words[j] as y,
-            array_min(transform(
-                filter(near, n -> get(template, j + n.shift) = item_template[j]),
-                n -> struct(greatest(n.first - j, j - n.last - {WINDOW - 1}, 0) as gap,
-                            abs(n.shift - shift) as drift, n.shift as shift))).shift as own, j as j)),
-            p -> p.own is not null)""")
-    slots = F.expr("""array_distinct(transform(filter(pairs, p -> p.a in ('%s', '%s', '%s')),
-        p -> struct(p.a as a, get(words, p.j + p.own) as x, p.y as y)))""" % (NUMBER, UNIT, NAME))
-    return [pairs, slots]
+    item_windows = stage(questions.select("item", F.col("item_template").alias("template")).transform(_windows)
+                         .withColumnRenamed("place", "item_place"), "question-windows")
+    size = F.coalesce(F.octet_length(F.col("item").cast("string")), F.lit(0)) + WINDOW_BYTES
+    if (item_windows.agg(F.sum(size)).first()[0] or 0) <= MAX_BROADCAST_BYTES:
+        item_windows = F.broadcast(item_windows)
+    text_windows = texts.select("text_key", template_words(F.col("text")).alias("template")).transform(_windows)
+    shifts = (text_windows.join(item_windows, "hash")
+              .groupBy("text_key", "item", (F.col("place") - F.col("item_place")).alias("shift"))
+              .agg(F.min("item_place").alias("first"), F.max("item_place").alias("last")))
+    own = F.floor(F.col("shift") / MAX_DRIFT).cast("int")
+    return (shifts.select("text_key", "item", F.explode(F.array(own, own + 1)).alias("cell"),
+                          F.struct("shift", "first", "last").alias("hit"))
+            .groupBy("text_key", "item", "cell").agg(F.collect_list("hit").alias("near"))
+            .groupBy("text_key", "item").agg(F.collect_list(F.struct("cell", "near")).alias("cells")))
 
 
 def leaked_texts(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
@@ -89,32 +123,24 @@ def leaked_texts(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
     Texts and questions are indexed at every word, so five template words in a
     row always meet.
     """
-    items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("item_text")).distinct()
-    item_windows = (items.select("item", "item_text", template_words(F.col("item_text")).alias("template"))
-                    .transform(_windows).withColumnRenamed("place", "item_place"))
+    item_text = F.col(item_text_col)
+    questions = stage(benchmark.select(F.col(item_col).alias("item"), template_words(item_text).alias("item_template"),
+                                       value_words(item_text).alias("item_words")).distinct(), "questions")
     texts = docs.select(F.col(text_col).alias("text"), F.md5(text_col).alias("text_key"))
-    text_windows = texts.select("text_key", template_words(F.col("text")).alias("template")).transform(_windows)
-    if item_windows.count() <= MAX_BROADCAST_WINDOWS:
-        item_windows = F.broadcast(item_windows)
-    question = ["text_key", "item", "item_text"]
-    shifts = (text_windows.join(item_windows, "hash")
-              .groupBy(*question, (F.col("place") - F.col("item_place")).alias("shift"))
-              .agg(F.min("item_place").alias("first"), F.max("item_place").alias("last")))
-    around = Window.partitionBy(*question).orderBy("shift").rangeBetween(-MAX_DRIFT, MAX_DRIFT)
-    proposed = shifts.withColumn("near", F.collect_list(F.struct("shift", "first", "last")).over(around))
-    # Exploded, so that the words are split once a row and not once per word compared.
-    split = F.struct(template_words(F.col("text")).alias("template"), value_words(F.col("text")).alias("words"),
-                     template_words(F.col("item_text")).alias("item_template"),
-                     value_words(F.col("item_text")).alias("item_words"))
-    words = (texts.join(proposed, "text_key")
-             .select("text_key", "item", "shift", "near", F.explode(F.array(split)).alias("split"))
-             .select("text_key", "item", "shift", "near", "split.*"))
-    pairs, slots = _agreement()
-    compared = words.withColumn("pairs", pairs).withColumn("slots", slots)
-    theirs = F.array_distinct(F.transform("slots", lambda p: F.struct(p["a"], p["x"])))
-    ours = F.array_distinct(F.transform("slots", lambda p: F.struct(p["a"], p["y"])))
-    return (compared.where((F.size("slots") == F.size(theirs)) & (F.size("slots") == F.size(ours)))
-            .withColumn("coverage", F.size("pairs") / F.size("item_template"))
+    # Stored, so that Spark knows how few these are and need not shuffle the texts.
+    chains = stage(_chains(texts, questions), "question-chains")
+    # Exploded, so that the words are split once a text and not once a word compared.
+    split = F.struct(template_words(F.col("text")).alias("template"), value_words(F.col("text")).alias("words"))
+    stretch = F.expr(f"""transform(cells, c -> struct(c.near as near, greatest((c.cell - 1) * {MAX_DRIFT}, 0) as start,
+        slice(split.template, greatest((c.cell - 1) * {MAX_DRIFT}, 0) + 1, size(item_template) + {2 * MAX_DRIFT}) as template,
+        slice(split.words, greatest((c.cell - 1) * {MAX_DRIFT}, 0) + 1, size(item_template) + {2 * MAX_DRIFT}) as words))""")
+    compared = (texts.join(chains, "text_key").join(questions, "item")
+                .select("text_key", "item", "item_template", "item_words", "cells", F.explode(F.array(split)).alias("split"))
+                .select("text_key", "item", "item_template", "item_words", F.explode(stretch).alias("stretch"))
+                .select("text_key", "item", "item_template", "item_words", "stretch.*")
+                .withColumn("agreeing", F.expr(AGREEING)).withColumn("values", F.expr(VALUES)))
+    return (compared.where(_consistent(F.col("values")))
+            .withColumn("coverage", F.size("agreeing") / F.size("item_template"))
             .where(F.col("coverage") >= min_coverage)
             .groupBy("text_key", "item").agg(F.max("coverage").alias("coverage")))
 

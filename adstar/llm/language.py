@@ -9,17 +9,17 @@ is two matrix products.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adstar.llm.ngrams import code_points, hashed_ngrams
-from adstar.llm.sampling import labelled_sample
+from adstar.llm.sampling import capped, drawn
 
 LENGTHS = (1, 2, 3)
 BINS = 1 << 14
@@ -29,7 +29,7 @@ LANDMARKS = 192
 RIDGE = 1e-3
 BATCH = 128
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 
 
 class KernelModel(NamedTuple):
@@ -90,11 +90,14 @@ def classify(model: KernelModel, texts: list[str | None]) -> tuple[list[str], np
 
 def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
           per_language: int = TEXTS_PER_LANGUAGE) -> KernelModel:
-    """Fit on up to ``per_language`` labelled texts of each language in ``docs``."""
+    """Fit on up to ``per_language`` labelled texts of each language in ``docs``.
+
+    Repeated rows count once; one id may have several texts and languages.  Rows
+    without a text or language are left out, and without any the model knows none.
+    """
     rows = docs.where(F.length(text_col) > 0).select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("label"))
-    sample = labelled_sample(rows.select("id", "label"), rows.select("id", "text"), per_language)
-    sample = sample.toPandas().sort_values(["id", "text"])
+    sample = capped(drawn(rows, per_language), per_language).toPandas().sort_values(["id", "text"])
     return fit(sample["text"].tolist(), sample["label"].tolist())
 
 

@@ -36,6 +36,10 @@ PATTERNS = {
     "secret": (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,}", 0, 20),
     "endpoint": (r"(?i)\b[a-z][a-z0-9+.-]*://[^\x00-\x20\"'<>]+", 0, 8),
 }
+#: Where the kind of character changes inside an unbroken piece, other than to lower
+#: case.  Random tokens change at nearly every second character; words, file names,
+#: paths and slugs do so once a word at most.
+CHANGE = r"(?<=[a-z])[A-Z0-9]|(?<=[A-Z])[0-9]|(?<=[0-9])[A-Za-z]"
 #: Up to the next slash, hyphen or underscore of a URL.
 URL_PIECE = r"""((?:\b[A-Za-z][A-Za-z0-9+.-]*://|\G(?!\A))[^\x00-\x20"'<>/_-]*)[/_-]"""
 SPAN = "struct<start:int,rank:int,end:int>"
@@ -51,7 +55,10 @@ def find_spans(text: Column, kind: str) -> Column:
     pattern, group, least = PATTERNS[kind]
     gaps = F.transform(F.split(text, pattern, -1), F.length)
     matches = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.length)
-    values = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(group)), F.length)
+    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
+    if kind == "secret":
+        values = F.transform(values, lambda v: F.when(4 * F.regexp_count(v, F.lit(CHANGE)) > F.length(v), v).otherwise(""))
+    values = F.transform(values, F.length)
     rank = F.lit(KINDS.index(kind))
 
     def add(state: Column, item: Column) -> Column:
@@ -73,8 +80,9 @@ def scan(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Add ``base`` (spans of the kinds reported anywhere) and ``weak`` (parts
     not yet linked) to ``docs``.  A null text has none.
 
-    Paths and titles in a URL are no secrets: there, slashes, hyphens and
-    underscores separate words.
+    Paths and titles are no secrets, since their characters are not mixed as those
+    of random tokens are.  In a URL, slashes, hyphens and underscores also separate
+    words.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     split_urls = F.when(text.contains("://"), F.regexp_replace(text, URL_PIECE, "$1.")).otherwise(text)

@@ -2,7 +2,7 @@
 
 The tokenizer never joins pieces across the start of a space, so a text's length
 in tokens is the sum over its pre-tokens.  Workers look these up in two tiers: a
-table of the corpus's frequent pre-tokens, sent to every worker, and a cache of
+table of frequent pre-tokens, sent to every worker, and a cache of
 their own, filled by running the tokenizer on what the table misses.
 """
 
@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 #: Pre-tokens in the shared table.
 TABLE_SIZE = 50_000
+#: Texts that the table is drawn from.
+SAMPLED_TEXTS = 20_000
 #: Distinct pre-tokens that one task counts before it drops the rarest.
 COUNTED = 400_000
 #: Entries and characters per entry of a worker's cache, about 100 MB.
@@ -62,32 +64,37 @@ class TokenLengths(dict):
         return sum(map(self.__getitem__, pre_tokens(text or "")))
 
 
-def frequent_pre_tokens(docs: DataFrame, text_col: str = "text", size: int = TABLE_SIZE) -> list[str]:
-    """The most frequent pre-tokens of all texts.
+def frequent_pre_tokens(docs: DataFrame, text_col: str = "text", size: int = TABLE_SIZE,
+                        sampled: int = SAMPLED_TEXTS) -> list[str]:
+    """Frequent pre-tokens, from a random sample of about ``sampled`` texts.
 
-    Every task counts its own and passes on its ``size`` most frequent, so what
-    is shuffled does not grow with the text.  The table only saves time: a
-    pre-token that it lacks is encoded.
+    Tasks count where they read, and the driver merges their short lists, so no
+    pre-token is shuffled.  The table only saves time: a pre-token that it lacks is
+    encoded.  Null and empty texts have none.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: Counter[str] = Counter()
         for batch in batches:
             for text in batch["text"]:
-                counts.update(pre_tokens(text))
+                counts.update(word for word in pre_tokens(text) if len(word) <= CACHED_LENGTH)
                 if len(counts) > 2 * COUNTED:
                     counts = Counter(dict(counts.most_common(COUNTED)))
-        top = [(word, n) for word, n in counts.most_common(size) if n > 1 and len(word) <= CACHED_LENGTH]
+        top = [(word, n) for word, n in counts.most_common(size) if n > 1]
         yield pd.DataFrame(top, columns=["word", "n"])
 
-    texts = docs.where(F.length(text_col) > 0).select(F.col(text_col).alias("text"))
-    counted = texts.mapInPandas(count, "word string, n long")
-    top = counted.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(size)
-    return [row["word"] for row in top.collect()]
+    share = min(1.0, sampled / max(1, docs.count()))
+    texts = docs.sample(share, seed=1).select(F.col(text_col).alias("text")).where("text != ''")
+    total: Counter[str] = Counter()
+    for word, n in texts.mapInPandas(count, "word string, n long").collect():
+        total[word] += n
+        if len(total) > 2 * COUNTED:
+            total = Counter(dict(total.most_common(COUNTED)))
+    return [word for word, _ in total.most_common(size)]
 
 
 def token_counter(spark: SparkSession, model_path: str, frequent: list[str]):
     """Function from a text column to its number of tokens, without added
-    special tokens; null texts have none."""
+    special tokens; null and empty texts have none."""
     with open(model_path, "rb") as handle:
         model = handle.read()
     encoder = sentencepiece.SentencePieceProcessor(model_proto=model)

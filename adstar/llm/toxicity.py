@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adstar.llm.ngrams import code_points, hashed_ngrams
-from adstar.llm.sampling import labelled_sample
+from adstar.llm.sampling import capped, drawn
 
 #: Terms that name groups of people; each row can stand for any other.
 IDENTITY_TERMS = (
@@ -139,8 +139,12 @@ def score(model: ToxicityModel, texts: list[str | None]) -> np.ndarray:
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           label_col: str = "toxic", per_class: int = TEXTS_PER_CLASS) -> ToxicityModel:
-    """Fit on up to ``per_class`` texts of each class; labels other than 0 and 1
-    are left out.  Workers turn the texts into n-gram hashes."""
+    """Fit on up to ``per_class`` texts of each class.  Workers turn the texts into
+    n-gram hashes.
+
+    Labels other than 0 and 1 and those of unknown ids are left out.  Repeated rows
+    count once, and a null text is an empty one.
+    """
     labelled = labels.where(F.col(label_col).isin(0, 1)).select(
         F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
@@ -151,7 +155,8 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
                  for t in batch]
         return pd.DataFrame(pairs, columns=["own", "swapped"])
 
-    sample = (labelled_sample(labelled, texts, per_class).select("id", "label", hashes("text").alias("grams"))
+    rows = texts.join(F.broadcast(drawn(labelled, per_class)), "id").distinct()
+    sample = (capped(rows, per_class).select("id", "label", hashes("text").alias("grams"))
               .select("id", "label", "grams.*").toPandas().sort_values(["id", "own"]))
     own = [np.frombuffer(b, np.uint32) for b in sample["own"]]
     swapped = [np.frombuffer(b, np.uint32) if b else o for b, o in zip(sample["swapped"], own)]
@@ -159,7 +164,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
 
 def toxicity_of(model: ToxicityModel, text: Column) -> Column:
-    """Toxicity score of each text."""
+    """Toxicity score of each text, 0 to 1; null and empty texts have one too."""
     shared = SparkSession.active().sparkContext.broadcast(model)
 
     @F.pandas_udf("double")

@@ -450,17 +450,39 @@ def events_by_day_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.groupBy("event_date").agg(F.count(F.lit(1)).alias("events"))
 
 
-def drop_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the dataset into four catalogue tables of a new database, then drop
-    them with their data; rows dropped per table."""
-    root = W.job_folder(spark, "drop_dataset")
+def create_dataset_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the four tables in a new database, append the dataset to them, and
+    create them again, which changes nothing; columns and rows per table."""
+    root = W.job_folder(spark, "create_dataset_tables")
+    database = f"tables_{W.new_run_id().replace('-', '_')}"
+    L.create_tables(spark, database)
     L.load_dataset(spark, RawTables.from_dir(spark, data_dir), root)
+    L.append_tables(spark, W.Warehouse(spark, root), database)
+    L.create_tables(spark, database)
+    tables = {name: spark.table(f"{database}.{name}") for name in L.LOAD_ORDER}
+    return spark.createDataFrame([(name, table.columns, table.count()) for name, table in tables.items()],
+                                 "table_name string, column_names array<string>, rows_stored bigint")
+
+
+def drop_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the dataset, name its tables in a new database, then drop them with
+    their data; rows dropped per table."""
+    wh = W.Warehouse(spark, W.job_folder(spark, "drop_dataset"))
+    load = L.load_dataset(spark, RawTables.from_dir(spark, data_dir), wh.root)
     database = f"dataset_{W.new_run_id().replace('-', '_')}"
-    L.register_tables(spark, W.Warehouse(spark, root), database)
-    return spark.createDataFrame(L.drop_tables(spark, database),
+    L.register_tables(spark, wh, database)
+    return spark.createDataFrame(L.drop_tables(spark, wh, load, database),
                                  "table_name string, rows_dropped bigint, remains boolean")
 
 
+def withdraw_delivery(spark: SparkSession, data_dir: str, delivery_date: str = "2024-12-30") -> DataFrame:
+    """Load the dataset, take one day's event files back out of it, and return the
+    corrected AdEvents table."""
+    raw, wh = RawTables.from_dir(spark, data_dir), W.Warehouse(spark, W.job_folder(spark, "withdraw_delivery"))
+    L.load_dataset(spark, raw, wh.root)
+    return L.withdraw_delivery(spark, wh, raw.events, delivery_date)
+
+
 def cascade_delete(spark: SparkSession, data_dir: str, user_ids=(1,), campaign_ids=(1,)) -> DataFrame:
     """Load the dataset, delete the given users and campaigns with every row
     that refers to them, and report rows left per table.  By default it

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from adstar.functions.text import fold, label_map, regroup
 from adstar.operators.reports import DEFAULT_ANCHOR, TOTAL, rate
+from adstar.operators.running import running_total
 
 def _count() -> Column:
     return F.count(F.lit(1))
@@ -413,23 +414,33 @@ def frequency_cap_breaches(events: DataFrame, cap: int = 2) -> DataFrame:
     """Users shown one campaign more than ``cap`` times within a rolling day.
 
     An impression counts those of the last 24 hours up to its own second, the
-    one exactly 24 hours earlier excluded.
+    one exactly 24 hours earlier excluded.  So every impression adds one at its
+    second and takes it back a day later, and the running total is the count.
     """
+    pair = ["UserID", "CampaignID"]
     second = F.expr("timestampdiff(SECOND, timestamp_ntz'1970-01-01 00:00:00', Timestamp)")
-    day = Window.partitionBy("UserID", "CampaignID").orderBy("second").rangeBetween(-86_399, 0)
-    counted = (events.select("UserID", "CampaignID", "Timestamp", second.alias("second"))
-               .withColumn("shown", F.count(F.lit(1)).over(day)))
-    return counted.where(F.col("shown") > cap).groupBy("UserID", "CampaignID").agg(
-        F.max("shown").alias("peak"), _count().alias("events_over"),
+    shown = events.groupBy(*pair, "Timestamp", second.alias("second")).agg(_count().alias("n"))
+    none = F.lit(None).cast("timestamp_ntz")
+    steps = shown.select(*pair, F.explode(F.array(
+        F.struct("second", F.col("n").alias("step"), "n", "Timestamp"),
+        F.struct((F.col("second") + 86_400).alias("second"), (-F.col("n")).alias("step"), F.lit(0).cast("long").alias("n"),
+                 none.alias("Timestamp")))).alias("s")).select(*pair, "s.*")
+    seconds = steps.groupBy(*pair, "second").agg(
+        F.sum("step").alias("step"), F.sum("n").alias("n"), F.max("Timestamp").alias("Timestamp"))
+    day = F.expr("second div 86400")
+    counted = running_total(seconds, pair, day, ["second"], F.col("step"), "shown")
+    return counted.where((F.col("shown") > cap) & (F.col("n") > 0)).groupBy(*pair).agg(
+        F.max("shown").alias("peak"), F.sum("n").alias("events_over"),
         F.min("Timestamp").alias("first_breach"), F.max("Timestamp").alias("last_breach"))
 
 
 def ctr_by_exposure(events: DataFrame) -> DataFrame:
     """Click-through rate of the first, second, ... impression of a campaign to
     the same user, over all users and campaigns."""
-    order = Window.partitionBy("UserID", "CampaignID").orderBy("Timestamp", "EventID")
-    per = (events.withColumn("exposure", F.row_number().over(order).cast("long")).groupBy("exposure")
-           .agg(_count().alias("impressions"), F.count_if("WasClicked").alias("clicks")))
+    shown = events.select("UserID", "CampaignID", "Timestamp", "EventID", "WasClicked")
+    numbered = running_total(shown, ["UserID", "CampaignID"], F.expr("date_format(Timestamp, 'yyyy-MM-dd HH')"),
+                             ["Timestamp", "EventID"], F.lit(1).cast("long"), "exposure")
+    per = numbered.groupBy("exposure").agg(_count().alias("impressions"), F.count_if("WasClicked").alias("clicks"))
     return per.withColumn("ctr", rate("clicks", "impressions"))
 
 

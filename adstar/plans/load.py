@@ -16,12 +16,14 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adstar.functions.parsing import canonical_event_id
 from adstar.operators import normalize as N
 from adstar.operators import reports as R
 from adstar.schemas import PRIMARY_KEYS, RAW_CAMPAIGN_COLUMNS, RAW_USER_COLUMNS, TABLES
 from adstar.sources.csv_exports import split_exports
 from adstar.sources.raw import RawTables
-from adstar.sources.warehouse import Warehouse, job_folder, new_run_id, write_counted
+from adstar.sources.warehouse import (Warehouse, folder_exists, job_folder, new_run_id, remove_folder,
+                                      write_counted)
 
 LOAD_ORDER = ("Campaigns", "Users", "UsersInterests", "AdEvents")
 
@@ -59,6 +61,8 @@ class LoadResult:
     run_id: str
     rows: dict[str, int]
     quarantined: dict[str, int]
+    #: Folder that holds all that the load wrote, and nothing else.
+    folder: str
 
 
 def load_dataset(spark: SparkSession, raw: RawTables, root: str,
@@ -91,6 +95,7 @@ def _load(spark: SparkSession, campaigns: N.Normalized, users: N.Normalized,
           run_id: str | None) -> LoadResult:
     wh = Warehouse(spark, root)
     run_id = run_id or new_run_id()
+    folder = wh.run_path(run_id, "").rstrip("/") if folder_exists(spark, wh.root) else wh.root
     rows: dict[str, int] = {}
     quarantined: dict[str, int] = {}
 
@@ -113,7 +118,7 @@ def _load(spark: SparkSession, campaigns: N.Normalized, users: N.Normalized,
     if problems:
         raise LoadCheckFailed("; ".join(problems))
     wh.publish(run_id, {name: rows[name] for name in LOAD_ORDER})
-    return LoadResult(run_id, rows, quarantined)
+    return LoadResult(run_id, rows, quarantined, folder)
 
 
 def load_summary(spark: SparkSession, result: LoadResult) -> DataFrame:
@@ -156,26 +161,82 @@ def cascade_delete(spark: SparkSession, wh: Warehouse, user_ids, campaign_ids,
     return rows
 
 
-def register_tables(spark: SparkSession, wh: Warehouse, database: str) -> None:
-    """Copy the published tables into catalogue tables of ``database``, parents
-    first."""
+def create_tables(spark: SparkSession, database: str) -> bool:
+    """Create the four tables in ``database``, empty, unless it has Users already;
+    returns whether it did.  Users comes last, so a stopped run is made up for."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    if spark.catalog.tableExists(f"{database}.Users"):
+        return False
+    for name in sorted(LOAD_ORDER, key="Users".__eq__):
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in TABLES[name].fields)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({columns}) USING parquet")
+    return True
+
+
+def append_tables(spark: SparkSession, wh: Warehouse, database: str) -> None:
+    """Append the published rows to the tables of ``database``, parents first."""
     for name in LOAD_ORDER:
-        wh.table(name).write.saveAsTable(f"{database}.{name}")
+        table = spark.table(f"{database}.{name}")
+        wh.table(name).select(table.columns).write.insertInto(f"{database}.{name}")
+
+
+def register_tables(spark: SparkSession, wh: Warehouse, database: str) -> bool:
+    """Let ``database`` name the published tables, where they are, unless it has
+    Users already; returns whether it did.  Nothing is copied."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    if spark.catalog.tableExists(f"{database}.Users"):
+        return False
+    for name in sorted(LOAD_ORDER, key="Users".__eq__):
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} USING parquet "
+                  f"LOCATION '{wh.run_path(wh.current_run(name), name)}'")
+    return True
+
 
+def drop_tables(spark: SparkSession, wh: Warehouse, load: LoadResult, database: str) -> list[tuple[str, int, bool]]:
+    """Drop the four tables that ``load`` stored, children first: their entries in
+    ``database``, their files, and whatever else the load wrote.
 
-def drop_tables(spark: SparkSession, database: str) -> list[tuple[str, int, bool]]:
-    """Drop the four tables of ``database`` and their data, children first.
-    Returns (table, rows it held, whether it is still there); other tables stay."""
+    Returns (table, rows it held, whether it can still be read).  ``load`` is the
+    result of a load of this session, so only files that it made are deleted.
+    """
     out = []
     for name in reversed(LOAD_ORDER):
-        table = f"{database}.{name}"
-        rows = spark.table(table).count()
-        spark.sql(f"DROP TABLE {table}")
-        out.append((name, rows, spark.catalog.tableExists(table)))
+        path = wh.run_path(load.run_id, name)
+        rows = spark.read.parquet(path).count()
+        spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
+        remove_folder(spark, path)
+        out.append((name, rows, spark.catalog.tableExists(f"{database}.{name}") or folder_exists(spark, path)))
+    remove_folder(spark, load.folder)
+    if load.folder != wh.root:
+        wh.withdraw(load.run_id)
     return out
 
 
+def withdraw_delivery(spark: SparkSession, wh: Warehouse, raw_events: DataFrame, delivery_date: str) -> DataFrame:
+    """Take the event files delivered on one day back out of the stored AdEvents.
+
+    Only events that these files hold are judged anew: another delivery of the same
+    event stands in, the smallest (file, line) first, and the rest go.  Days once
+    withdrawn are remembered under the warehouse's root and never stand in.  The other
+    tables stay as they are.
+    """
+    day = F.coalesce(F.regexp_extract("source_file", "(?:^|/)ad_events/([^/]+)/", 1), F.lit(""))
+    record = f"{wh.root}/_withdrawn"
+    spark.createDataFrame([(delivery_date,)], "day string").write.mode("append").parquet(record)
+    gone = F.broadcast(spark.read.parquet(record).distinct())
+    dated = raw_events.withColumn("day", day)
+    touched = (dated.where(F.col("day") == delivery_date).select(canonical_event_id("EventID").alias("EventID"))
+               .where("EventID is not null").distinct())
+    others = (dated.join(gone, "day", "left_anti").withColumn("id", canonical_event_id("EventID"))
+              .join(touched.withColumnRenamed("EventID", "id"), "id", "left_semi"))
+    accepted, _ = N.accept_events(N.parse_event_rows(others), wh.table("Users"), wh.table("Campaigns"))
+    kept = wh.table("AdEvents").join(touched, "EventID", "left_anti").select(*N.EVENT_COLUMNS)
+    run_id = new_run_id()
+    rows = write_counted(kept.unionByName(accepted.select(*N.EVENT_COLUMNS)), wh.run_path(run_id, "AdEvents"))
+    wh.publish(run_id, {"AdEvents": rows})
+    return wh.table("AdEvents")
+
+
 def write_events_by_day(events: DataFrame, path: str, max_records_per_file: int = 5_000_000) -> DataFrame:
     """Store impressions partitioned by ``event_date`` with rows ordered by
     Timestamp within each file.

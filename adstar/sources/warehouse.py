@@ -53,6 +53,11 @@ def job_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     return f"{storage_root(spark)}/adstar/{job}/{run_id or new_run_id()}"
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the caller made in this run."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -86,23 +91,32 @@ class Warehouse:
         return f"{self.root}/runs/{run_id}/{table}"
 
     def publish(self, run_id: str, rows: dict[str, int]) -> None:
-        """Make the tables of ``run_id`` the current ones, in one commit."""
+        """Make the tables of ``run_id`` the current ones, in one commit.  Tables that
+        it lacks stay as they are."""
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        entries = [(run_id, name, int(n), now) for name, n in rows.items()]
+        self._enter([(run_id, name, int(n), now) for name, n in rows.items()])
+
+    def withdraw(self, run_id: str) -> None:
+        """Leave no table current, once those of ``run_id`` are dropped."""
+        self._enter([(run_id, None, 0, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))])
+
+    def _enter(self, entries: list[tuple]) -> None:
         (self.spark.createDataFrame(
             entries, "run_id string, table_name string, rows bigint, published_at timestamp_ntz")
          .coalesce(1).write.mode("append").parquet(self.catalog_path))
 
-    def current_run(self) -> str | None:
-        """Run id of the latest publication (reads the small catalog)."""
+    def current_run(self, name: str | None = None) -> str | None:
+        """Run that last published table ``name``, or any table (reads the small
+        catalog)."""
         catalog = read_if_written(self.spark, self.catalog_path)
         if catalog is None:
             return None
-        latest = catalog.orderBy(F.desc("published_at"), F.desc("run_id")).select("run_id").first()
-        return latest["run_id"] if latest else None
+        entries = catalog.where(F.lit(name is None) | (F.col("table_name") == name) | F.col("table_name").isNull())
+        latest = entries.orderBy(F.desc("published_at"), F.desc("run_id")).select("run_id", "table_name").first()
+        return latest["run_id"] if latest and latest["table_name"] else None
 
     def table(self, name: str, run_id: str | None = None) -> DataFrame:
-        run_id = run_id or self.current_run()
+        run_id = run_id or self.current_run(name)
         if run_id is None:
-            raise LookupError(f"no published tables under {self.root}")
+            raise LookupError(f"no published table {name} under {self.root}")
         return self.spark.read.parquet(self.run_path(run_id, name))

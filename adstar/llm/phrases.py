@@ -40,7 +40,8 @@ BLOCK = 4 << 20
 HELD_WORDS, HELD_ENTRIES = 1 << 20, 2 << 20
 #: A stripe that may grow longer is merged in several segments.
 SEGMENT = 1_000_000
-FILTER_BITS = 1 << 27
+#: Bits of the filter; its words pass through the driver, 4 MB at most.
+FILTER_BITS = 1 << 24
 
 STRIPE = "lang string, prefix string, next array<string>, n array<long>"
 MERGED = "lang string, prefix string, total long, extensions array<struct<next:string,n:long>>, slots array<int>"

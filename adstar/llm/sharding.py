@@ -20,6 +20,8 @@ from adstar.llm.staging import stage
 
 #: Text in one bucket; a task holds a few copies of it while it shuffles.
 BUCKET_BYTES = 32 << 20
+#: Offsets are sent to every executor for up to this many buckets, 16 MB.
+MAX_BROADCAST_BUCKETS = 1_000_000
 #: Copies of one record that a task writes out at a time.
 COPIES = 10_000
 
@@ -65,6 +67,8 @@ def write_shards(docs: DataFrame, path: str, shards: int = 24, id_col: str = "do
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
                .select("bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset")))
+    if buckets <= MAX_BROADCAST_BUCKETS:  # shuffled buckets then stay where they are
+        offsets = F.broadcast(offsets)
     # Sorting first makes the permutation independent of the order of arrival.
     shuffled = (rows.repartitionById(buckets, F.col("bucket")).groupBy("bucket").agg(F.sort_array(F.collect_list(F.struct("id", "text"))).alias("records"))
                 .select("bucket", F.shuffle("records", seed).alias("records"))

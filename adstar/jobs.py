@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from adstar.operators import analytics as A
 from adstar.operators import approx as AP
+from adstar.operators import audience as AU
 from adstar.operators import fields as FLD
 from adstar.operators import modeling as M
 from adstar.operators import normalize as N
@@ -322,6 +323,23 @@ def ctr_by_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.ctr_by_exposure(star_schema(spark, data_dir).events.table)
 
 
+def ad_serving_candidates(spark: SparkSession, data_dir: str, day: str = "2024-12-30", k: int = 3) -> DataFrame:
+    """For an ad server's cache: the campaigns each user may be shown on a day."""
+    star = star_schema(spark, data_dir)
+    return AU.serving_candidates(star.users.table, star.interests.table, star.campaigns.table, day, k)
+
+
+def campaign_audience_overlap(spark: SparkSession, data_dir: str, share: float = 0.5) -> DataFrame:
+    """An advertiser's campaigns that pay twice for one audience."""
+    star = star_schema(spark, data_dir)
+    return AU.campaign_overlap(star.events.table, star.campaigns.table, share)
+
+
+def revenue_attribution(spark: SparkSession, data_dir: str, lookback_days: int = 7) -> DataFrame:
+    """Revenue shared among all campaigns a user was shown before a paying click."""
+    return AU.revenue_attribution(star_schema(spark, data_dir).events.table, lookback_days)
+
+
 # --- Jobs that write ------------------------------------------------------------------
 #
 # Each run writes under a fresh folder below the session's storage root, unless

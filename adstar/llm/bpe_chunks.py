@@ -1,9 +1,9 @@
 """Byte-pair encoding that encodes passages shared by documents once.
 
 A rolling hash cuts texts into chunks at places that depend on the content only,
-so equal passages give equal chunks wherever they stand.  Texts that share a
-chunk send their chunks to be encoded side by side, equal ones once.  Other
-texts are encoded where they are read.
+so equal passages give equal chunks wherever they stand.  The distinct chunks of
+texts that share any are encoded once each, and the texts are put together from
+the results.  Other texts are encoded where they are read.
 
 A chunk's own encoding is only right away from its ends.  Joining two chunks
 therefore encodes the stretch around the join anew, out to the nearest point on
@@ -16,7 +16,6 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -33,13 +32,14 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 #: A chunk ends where this many low bits of the rolling hash are 0: every 1,024
 #: bytes on average.
 CUT_BITS = 10
-#: Bits of the filter that tells which texts share chunks.  It has a fixed size;
-#: a text that it takes for a sharing one only goes the longer way.
-FILTER_BITS = 1 << 23
+#: The filter that tells which texts share chunks has 16 bits or more for each of
+#: them, up to this many (64 MB).  A text that it takes for a sharing one only
+#: goes the longer way.
+MAX_FILTER_BITS = 1 << 29
 #: Texts whose ids a worker holds at a time.
 ROWS_AT_ONCE = 64
-#: Encoded chunks that a worker keeps for the next equal one.
-RECENT_CHUNKS = 1024
+#: Chunks that a worker encodes at a time.
+CHUNKS_AT_ONCE = 1024
 #: White space of this length is cut out before the tokenizer's pattern runs, which
 #: goes back over such a run character by character and fails on very long ones.
 LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
@@ -129,6 +129,11 @@ def text_key(text: Column) -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
 
 
+def filter_size(sharing: int) -> int:
+    """Bits of the filter for a number of sharing texts, a power of two."""
+    return min(1 << max(10, (16 * sharing).bit_length()), MAX_FILTER_BITS)
+
+
 def encode_texts(texts: DataFrame, vocabulary_path: str, text_col: str = "text") -> DataFrame:
     """Encode every distinct text and decode it again.
 
@@ -142,18 +147,21 @@ def encode_texts(texts: DataFrame, vocabulary_path: str, text_col: str = "text")
         definition = spark.sparkContext.broadcast(handle.read())
     text = F.coalesce(F.col(text_col), F.lit(""))
     keyed = texts.select(text.alias("text"), text_key(text).alias("text_key"))
-    keyed = keyed.withColumn("slot", F.pmod(F.xxhash64("text_key"), F.lit(FILTER_BITS)).cast("int"))
 
     def name_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(slot, key, place, xxhash.xxh3_128_digest(chunk.encode("utf-8", "surrogatepass")))
-                    for text, key, slot in batch.itertuples(index=False) for place, chunk in enumerate(cut(text))]
-            yield pd.DataFrame(rows, columns=["slot", "text_key", "place", "chunk"])
+            rows = [(key, place, xxhash.xxh3_128_digest(chunk.encode("utf-8", "surrogatepass")))
+                    for text, key in batch.itertuples(index=False) for place, chunk in enumerate(cut(text))]
+            yield pd.DataFrame(rows, columns=["text_key", "place", "chunk"])
 
-    named = stage(keyed.mapInPandas(name_chunks, "slot int, text_key binary, place int, chunk binary"), "chunk-names")
+    named = stage(keyed.mapInPandas(name_chunks, "text_key binary, place int, chunk binary"), "chunk-names")
     repeated = named.groupBy("chunk").count().where("count > 1")
-    slots = stage(named.join(repeated, "chunk", "left_semi").select("slot").distinct(), "sharing-texts")
-    sharing = spark.sparkContext.broadcast(gather_bitmap(slots, FILTER_BITS))
+    sharers = stage(named.join(repeated, "chunk", "left_semi").select("text_key").distinct(), "sharing-texts")
+    bits = filter_size(sharers.count())
+    slot = F.pmod(F.xxhash64("text_key"), F.lit(bits)).cast("int").alias("slot")
+    slots = sharers.select(slot).distinct()
+    sharing = spark.sparkContext.broadcast(gather_bitmap(slots, bits))
+    keyed = keyed.select("*", slot)
 
     def is_sharing(slot: int) -> bool:
         return bool(sharing.value[slot >> 5] >> (slot & 31) & 1)
@@ -176,13 +184,12 @@ def encode_texts(texts: DataFrame, vocabulary_path: str, text_col: str = "text")
                                columns=["chunk", "content"])
 
     def encode_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # The join below leaves equal chunks next to each other.
-        part = lru_cache(maxsize=RECENT_CHUNKS)(Codec(definition.value).part)
+        codec = Codec(definition.value)
         for batch in batches:
-            for start in range(0, len(batch), RECENT_CHUNKS):
-                rows = batch[start:start + RECENT_CHUNKS]
-                parts = pd.DataFrame(map(part, rows["content"]), columns=Part._fields)
-                yield parts.assign(text_key=rows["text_key"].tolist(), place=rows["place"].tolist())
+            for start in range(0, len(batch), CHUNKS_AT_ONCE):
+                rows = batch[start:start + CHUNKS_AT_ONCE]
+                parts = pd.DataFrame(map(codec.part, rows["content"]), columns=Part._fields)
+                yield parts.assign(chunk=rows["chunk"].tolist())
 
     def join_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codec = Codec(definition.value)
@@ -207,9 +214,9 @@ def encode_texts(texts: DataFrame, vocabulary_path: str, text_col: str = "text")
     # Equal chunks of one task merge before the shuffle, so a passage that stands
     # in many texts is sent once per task.
     distinct = keyed.mapInPandas(chunk_texts, "chunk binary, content string").dropDuplicates(["chunk"])
-    places = named.join(slots, "slot", "left_semi").select("text_key", "place", "chunk").distinct()
-    encoded = places.join(distinct, "chunk").select("text_key", "place", "content").mapInPandas(
-        encode_chunks, "head string, ids array<int>, tail string, open boolean, text_key binary, place int")
-    parts = (encoded.repartition("text_key").sortWithinPartitions("text_key", "place")
+    encoded = distinct.mapInPandas(encode_chunks, "head string, ids array<int>, tail string, open boolean, chunk binary")
+    places = (named.select("*", slot).join(slots, "slot", "left_semi")
+              .select("text_key", "place", "chunk").distinct())
+    parts = (places.join(encoded, "chunk").repartition("text_key").sortWithinPartitions("text_key", "place")
              .select("text_key", *Part._fields))
     return alone.union(parts.mapInPandas(join_chunks, result))

@@ -71,6 +71,8 @@ class Codec:
         ranks = {bytes(map(to_byte.__getitem__, token)): i
                  for token, i in parsed["model"]["vocab"].items() if token not in special}
         self.encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        #: The narrowest integers that hold every id; ids are shuffled as such.
+        self.stored_id = np.min_scalar_type(self.encoding.max_token_value)
 
     def encode(self, text: str) -> list[int]:
         """Ids of a text.  A run of white space is a piece of its own, but for its
@@ -103,7 +105,7 @@ class Codec:
             pending.append(part.head)
             if not part.open:
                 ids += self.encode("".join(pending))
-                ids.extend(map(int, part.ids))
+                ids += part.ids
                 pending = [part.tail]
         return ids + self.encode("".join(pending))
 
@@ -189,7 +191,8 @@ def encode_texts(texts: DataFrame, vocabulary_path: str, text_col: str = "text")
             for start in range(0, len(batch), CHUNKS_AT_ONCE):
                 rows = batch[start:start + CHUNKS_AT_ONCE]
                 parts = pd.DataFrame(map(codec.part, rows["content"]), columns=Part._fields)
-                yield parts.assign(chunk=rows["chunk"].tolist())
+                packed = [np.array(ids, codec.stored_id).tobytes() for ids in parts["ids"]]
+                yield parts.assign(ids=packed, chunk=rows["chunk"].tolist())
 
     def join_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codec = Codec(definition.value)
@@ -200,12 +203,12 @@ def encode_texts(texts: DataFrame, vocabulary_path: str, text_col: str = "text")
             return pd.DataFrame({"text_key": [current], "ids": [ids], "decoded": [codec.decode(ids)]})
 
         for batch in batches:
-            for key, *part in batch.itertuples(index=False):
+            for key, head, ids, tail, is_open in batch.itertuples(index=False):
                 if key != current:
                     if parts:
                         yield joined()
                     current, parts = key, []
-                parts.append(Part(*part))
+                parts.append(Part(head, np.frombuffer(ids, codec.stored_id).tolist(), tail, is_open))
         if parts:
             yield joined()
 
@@ -214,7 +217,7 @@ def encode_texts(texts: DataFrame, vocabulary_path: str, text_col: str = "text")
     # Equal chunks of one task merge before the shuffle, so a passage that stands
     # in many texts is sent once per task.
     distinct = keyed.mapInPandas(chunk_texts, "chunk binary, content string").dropDuplicates(["chunk"])
-    encoded = distinct.mapInPandas(encode_chunks, "head string, ids array<int>, tail string, open boolean, chunk binary")
+    encoded = distinct.mapInPandas(encode_chunks, "head string, ids binary, tail string, open boolean, chunk binary")
     places = (named.select("*", slot).join(slots, "slot", "left_semi")
               .select("text_key", "place", "chunk").distinct())
     parts = (places.join(encoded, "chunk").repartition("text_key").sortWithinPartitions("text_key", "place")

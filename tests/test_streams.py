@@ -10,6 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from adstar.operators import analytics as A
+from adstar.operators import normalize as N
+from adstar.plans.incremental import incremental_event_load
 from adstar.streaming import runs
 from adstar.streaming.ingest import RAW_EVENTS_SCHEMA
 
@@ -76,6 +78,18 @@ def test_streams_go_on_after_a_stop(spark, parents, deliveries, tmp_path):
     assert sorted(got) == sorted(alerted.items())
 
 
+def test_pending_deliveries_are_checked_in_one_pass(spark, parents, deliveries, tmp_path, monkeypatch):
+    """However many steps they make, also when some were loaded before."""
+    passes, accept = [], N.accept_events
+    monkeypatch.setattr(N, "accept_events", lambda *args: passes.append(1) or accept(*args))
+    for files in (deliveries[:1], deliveries):
+        raw = spark.createDataFrame([row for rows in files for row in rows], RAW_EVENTS_SCHEMA)
+        stored = incremental_event_load(spark, raw, *parents, str(tmp_path), files_per_step=1)
+    assert len(passes) == 2
+    got = sorted((r["EventID"], int(r["AdCost"])) for r in stored.collect())
+    assert got == sorted((row[0], int(row[6])) for row in stored_rows(deliveries))
+
+
 def test_hourly_rates_go_on_after_a_stop(spark, parents, tmp_path):
     """One file per hour, each with four impressions; the clock closes an hour two hours later."""
     hours = []

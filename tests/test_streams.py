@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from adstar.operators import analytics as A
 from adstar.operators import normalize as N
 from adstar.plans.incremental import incremental_event_load
+from adstar.sources.event_ids import StoredEventIds
 from adstar.streaming import runs
 from adstar.streaming.ingest import RAW_EVENTS_SCHEMA
 
@@ -90,6 +91,15 @@ def test_pending_deliveries_are_checked_in_one_pass(spark, parents, deliveries,
     assert got == sorted((row[0], int(row[6])) for row in stored_rows(deliveries))
 
 
+def test_stored_ids_are_not_broadcast(spark, tmp_path, capsys):
+    ids = StoredEventIds(spark, str(tmp_path))
+    ids.add(1, spark.createDataFrame([("a",)], "EventID string"))
+    new = ids.new(2, spark.createDataFrame([("a",), ("b",)], "EventID string"))
+    new.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert [r["EventID"] for r in new.collect()] == ["b"]
+
+
 def test_hourly_rates_go_on_after_a_stop(spark, parents, tmp_path):
     """One file per hour, each with four impressions; the clock closes an hour two hours later."""
     hours = []

@@ -103,15 +103,15 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoding_digests(_table(spark, data_dir, "documents"))
 
 
-def encoding_digests(docs: DataFrame) -> DataFrame:
-    """Per document: its number of tokens, and checksums of its ids and of the
-    decoded text, to verify exported token files with."""
+def encoding_digests(docs: DataFrame, *labels: str) -> DataFrame:
+    """Per document: its id and the columns ``labels``, its number of tokens, and
+    checksums of its ids and of the decoded text, to verify exported token files with."""
     encoded = bpe_chunks.encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     digests = encoded.select(
         "text_key", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.encode(F.array_join("ids", ","), "UTF-8"), 256).alias("ids_sha256"),
         F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))
-    return (docs.select("doc_id", bpe_chunks.text_key(F.col("text")).alias("text_key"))
+    return (docs.select("doc_id", *labels, bpe_chunks.text_key(F.col("text")).alias("text_key"))
             .join(digests, "text_key").drop("text_key"))
 
 

@@ -66,8 +66,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Encode the remaining documents: their token counts and checksums."""
-    return encoding_digests(docs)
+    """Encode the remaining documents: their languages, token counts and checksums."""
+    return encoding_digests(docs, "lang")
 
 
 STAGES = [

@@ -114,6 +114,20 @@ def test_hourly_rates_go_on_after_a_stop(spark, parents, tmp_path):
     assert hours[1] == [(START + dt.timedelta(hours=k), 4, 25.0) for k in range(len(hours[1]))]
 
 
+def test_hourly_state_has_one_part_per_core(spark, parents, deliveries, tmp_path):
+    """The session's shuffle partitions are meant for whole tables, and stay as they were."""
+    land(spark, deliveries[0], tmp_path / "landing")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 11)
+    try:
+        runs.run_hourly_ctr(spark, str(tmp_path / "landing"), *parents, str(tmp_path / "out"))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "11"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    parts = {p.name for p in (tmp_path / "out/_checkpoint/state/0").iterdir() if p.name.isdigit()}
+    assert len(parts) == spark.sparkContext.defaultParallelism
+
+
 def test_exposures_and_caps_equal_plain_counting(spark):
     rng = random.Random(2)
     rows = [(f"{i:04}", rng.choice([1, 1, 1, 2]), 1, START + dt.timedelta(seconds=rng.choice([0, 1, 3600, 86400]) * rng.randint(0, 30)),

@@ -127,8 +127,11 @@ def leaked_texts(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
     questions = stage(benchmark.select(F.col(item_col).alias("item"), template_words(item_text).alias("item_template"),
                                        value_words(item_text).alias("item_words")).distinct(), "questions")
     texts = docs.select(F.col(text_col).alias("text"), F.md5(text_col).alias("text_key"))
-    # Stored, so that Spark knows how few these are and need not shuffle the texts.
     chains = stage(_chains(texts, questions), "question-chains")
+    # Few texts have hits.  The others are dropped where they are read, not moved to the join.
+    hit = chains.select(F.xxhash64("text_key").alias("hit")).distinct()
+    if hit.count() * WINDOW_BYTES <= MAX_BROADCAST_BYTES:
+        texts = texts.join(F.broadcast(hit), F.xxhash64("text_key") == F.col("hit"), "left_semi")
     # Exploded, so that the words are split once a text and not once a word compared.
     split = F.struct(template_words(F.col("text")).alias("template"), value_words(F.col("text")).alias("words"))
     stretch = F.expr(f"""transform(cells, c -> struct(c.near as near, greatest((c.cell - 1) * {MAX_DRIFT}, 0) as start,

@@ -23,7 +23,7 @@ from adstar.schemas import PRIMARY_KEYS, RAW_CAMPAIGN_COLUMNS, RAW_USER_COLUMNS,
 from adstar.sources.csv_exports import split_exports
 from adstar.sources.raw import RawTables
 from adstar.sources.warehouse import (Warehouse, folder_exists, job_folder, new_run_id, remove_folder,
-                                      write_counted)
+                                      stored_rows, write_counted)
 
 LOAD_ORDER = ("Campaigns", "Users", "UsersInterests", "AdEvents")
 
@@ -70,7 +70,7 @@ def load_dataset(spark: SparkSession, raw: RawTables, root: str,
     """Normalise ``raw`` into Campaigns, Users, UsersInterests and AdEvents
     under ``root``, parents first, and publish them if every check passes."""
     return _load(spark, N.normalize_campaigns(raw.campaigns), N.normalize_users(raw.users),
-                 lambda users, campaigns: N.normalize_ad_events(raw.events, users, campaigns), root, run_id)
+                 lambda *parents: N.normalize_ad_events(raw.events, *parents), root, run_id)
 
 
 def load_exports(spark: SparkSession, exports: DataFrame, event_lines: DataFrame, root: str,
@@ -81,7 +81,7 @@ def load_exports(spark: SparkSession, exports: DataFrame, event_lines: DataFrame
     users, odd_users = split_exports(exports, "users", RAW_USER_COLUMNS)
     return _load(spark, _with_rejects(N.normalize_campaigns(campaigns), odd_campaigns),
                  _with_rejects(N.normalize_users(users), odd_users),
-                 lambda users, campaigns: N.normalize_event_lines(event_lines, users, campaigns), root, run_id)
+                 lambda *parents: N.normalize_event_lines(event_lines, *parents), root, run_id)
 
 
 def _with_rejects(result: N.Normalized, misshapen: DataFrame) -> N.Normalized:
@@ -91,7 +91,7 @@ def _with_rejects(result: N.Normalized, misshapen: DataFrame) -> N.Normalized:
 
 
 def _load(spark: SparkSession, campaigns: N.Normalized, users: N.Normalized,
-          events_of: Callable[[N.Normalized, N.Normalized], N.Normalized], root: str,
+          events_of: Callable[[N.Normalized, N.Normalized, N.Store], N.Normalized], root: str,
           run_id: str | None) -> LoadResult:
     wh = Warehouse(spark, root)
     run_id = run_id or new_run_id()
@@ -109,7 +109,8 @@ def _load(spark: SparkSession, campaigns: N.Normalized, users: N.Normalized,
     staged_interests = stage("UsersInterests", N.normalize_user_interests(users))
     parents_users = N.Normalized(staged_users, users.rejected, N.USER_COLUMNS)
     parents_campaigns = N.Normalized(staged_campaigns, campaigns.rejected, N.CAMPAIGN_COLUMNS)
-    staged_events = stage("AdEvents", events_of(parents_users, parents_campaigns))
+    with stored_rows(spark) as store:
+        staged_events = stage("AdEvents", events_of(parents_users, parents_campaigns, store))
 
     staged = {"Campaigns": staged_campaigns, "Users": staged_users,
               "UsersInterests": staged_interests, "AdEvents": staged_events}

@@ -42,6 +42,14 @@ def test_load_publishes_all_tables(spark, small, tmp_path):
     assert wh.table("UsersInterests").where("UserID = 1").count() == 0
 
 
+def test_load_checks_events_once(spark, small, tmp_path, monkeypatch):
+    """Accepted and rejected rows come from the same pass."""
+    passes, attach = [], N.attach_parent_flags
+    monkeypatch.setattr(N, "attach_parent_flags", lambda *args: passes.append(1) or attach(*args))
+    L.load_dataset(spark, RawTables.from_dir(spark, small), str(tmp_path))
+    assert len(passes) == 1
+
+
 def test_upsert_equals_normalize_and_reapply_changes_nothing(spark, small, tmp_path):
     raw = RawTables.from_dir(spark, small)
     first = INC.upsert_campaigns(spark, raw.campaigns, str(tmp_path))

@@ -1,9 +1,12 @@
 """Raw-text parsers on hand-made values, including malformed ones."""
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 from adstar.functions import parsing as P
+from adstar.operators.normalize import parse_event_rows
+from adstar.streaming.ingest import RAW_EVENTS_SCHEMA
 
 
 def one_column(spark, values):
@@ -71,3 +74,11 @@ def test_gender_and_clicks(spark):
     assert parse(spark, P.gender, ["Male", "Non-Binary", "Non_Binary", "male", "F", None]) == [
         "Male", "Non_Binary", "Non_Binary", None, None, None]
     assert parse(spark, P.was_clicked, ["True", "true", "1", None]) == [True, False, False, False]
+
+
+def test_impression_parsers_are_compiled_in_small_methods(spark, capsys, tmp_path):
+    """One method for all fields took twice the time."""
+    spark.createDataFrame([], RAW_EVENTS_SCHEMA).write.parquet(str(tmp_path / "raw"))
+    parse_event_rows(spark.read.schema(RAW_EVENTS_SCHEMA).parquet(str(tmp_path / "raw"))).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 3000

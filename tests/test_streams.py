@@ -8,11 +8,13 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from adstar.operators import analytics as A
 from adstar.operators import normalize as N
 from adstar.plans.incremental import incremental_event_load
 from adstar.sources.event_ids import StoredEventIds
+from adstar.streaming import counters as C
 from adstar.streaming import runs
 from adstar.streaming.ingest import RAW_EVENTS_SCHEMA
 
@@ -79,6 +81,21 @@ def test_streams_go_on_after_a_stop(spark, parents, deliveries, tmp_path):
     assert sorted(got) == sorted(alerted.items())
 
 
+def test_budget_alerts_keep_no_rows_in_memory(spark, tmp_path, monkeypatch):
+    """Also where refunds take the spend back below the limit of 8 within a file."""
+    campaigns = spark.createDataFrame([(c, Decimal(10)) for c in (1, 2, 3)], "CampaignID bigint, Budget decimal(18,6)")
+    costs = {1: [[5, 2], [2, -3], [9, 9]], 2: [[1], [1], [1]], 3: [[9], [1, -9], [20]]}
+    alerts = C.BudgetAlerts(spark, str(tmp_path), campaigns)
+    monkeypatch.setattr(DataFrame, "persist", lambda *_: pytest.fail("rows of a batch may not fit into memory"))
+    for batch, files in enumerate(([0, 1], [2])):
+        rows = [(f"{c}-{f}-{i}", c, Decimal(cost), f"f{f}", i) for f in files for c in costs for i, cost in enumerate(costs[c][f])]
+        alerts(batch, spark.createDataFrame(rows, "EventID string, CampaignID bigint, AdCost decimal(18,6), source_file string, line_no bigint"))
+    got = {r["CampaignID"]: (r["alert_event"], r["alert_file"], int(r["spend_at_alert"])) for r in alerts.alerts().collect()}
+    assert got == {1: ("1-1-0", "f1", 9), 3: ("3-0-0", "f0", 9)}
+    state = {r["CampaignID"]: (int(r["spent"]), r["alerted"]) for r in alerts.state().collect()}
+    assert state == {1: (24, True), 2: (3, False), 3: (21, True)}
+
+
 def test_pending_deliveries_are_checked_in_one_pass(spark, parents, deliveries, tmp_path, monkeypatch):
     """However many steps they make, also when some were loaded before."""
     passes, accept = [], N.accept_events

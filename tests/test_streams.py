@@ -16,7 +16,7 @@ from adstar.plans.incremental import incremental_event_load
 from adstar.sources.event_ids import StoredEventIds
 from adstar.streaming import counters as C
 from adstar.streaming import runs
-from adstar.streaming.ingest import RAW_EVENTS_SCHEMA
+from adstar.streaming.ingest import RAW_EVENTS_SCHEMA, EventIngest
 
 START = dt.datetime(2024, 12, 1)
 
@@ -117,6 +117,13 @@ def test_stored_ids_are_not_broadcast(spark, tmp_path, capsys):
     assert [r["EventID"] for r in new.collect()] == ["b"]
 
 
+def test_users_are_not_broadcast_for_each_batch(spark, parents, tmp_path, capsys):
+    ingest = EventIngest(spark, str(tmp_path), *parents)
+    events = spark.createDataFrame([(1, 1)], "UserID bigint, CampaignID bigint")
+    N.attach_parent_flags(events, ingest.users, ingest.campaigns).explain()
+    assert "SortMergeJoin [UserID" in capsys.readouterr().out
+
+
 def test_hourly_rates_go_on_after_a_stop(spark, parents, tmp_path):
     """One file per hour, each with four impressions; the clock closes an hour two hours later."""
     hours = []

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adstar.functions.text import label_map
+from adstar.operators.normalize import Store
 from adstar.operators.running import running_total
 
 DAY_SECONDS = 86_400
@@ -65,7 +66,7 @@ def campaign_overlap(events: DataFrame, campaigns: DataFrame, share: float = 0.5
             .where(F.col("overlap") >= share))
 
 
-def revenue_attribution(events: DataFrame, lookback_days: int = 7) -> DataFrame:
+def revenue_attribution(events: DataFrame, lookback_days: int = 7, store: Store = lambda rows: rows) -> DataFrame:
     """Per campaign, the revenue of its own paying clicks and its part of all revenue
     when each paying click is shared equally among the impressions that its user saw
     in the ``lookback_days`` before, itself included.
@@ -73,26 +74,30 @@ def revenue_attribution(events: DataFrame, lookback_days: int = 7) -> DataFrame:
     Both the impressions behind a click and the shares that an impression receives are
     running totals: each adds at one second and is taken back at another.  Shares are
     decimals, so what was added and taken back leaves exactly nothing.
+
+    Impressions and changes are used several times.  ``store`` writes rows and reads
+    them back, which saves computing them again and keeps the sorts and sums of all
+    steps from sharing one task's memory.
     """
     span = lookback_days * DAY_SECONDS
     day = F.expr(f"second div {DAY_SECONDS}")
     paying = F.col("WasClicked") & (F.col("AdRevenue") > 0)
-    shown = events.groupBy(
+    shown = store(events.groupBy(
         "UserID", "CampaignID", F.expr("timestampdiff(SECOND, timestamp_ntz'1970-01-01 00:00:00', Timestamp)").alias("second")).agg(
         F.count("*").alias("n"), F.count_if(paying).alias("conversions"),
-        F.sum(F.when(paying, F.col("AdRevenue")).otherwise(0)).cast("decimal(28,6)").alias("revenue"))
+        F.sum(F.when(paying, F.col("AdRevenue")).otherwise(0)).cast("decimal(28,6)").alias("revenue")))
 
     def steps(rows: DataFrame, *changes) -> DataFrame:
         """One row per change (second, step, revenue) of each row, summed per user and second."""
         each = F.explode(F.array(*[F.struct(at.alias("second"), step.alias("step"), earned.cast("decimal(28,6)").alias("revenue"))
                                    for at, step, earned in changes])).alias("change")
-        return (rows.select("UserID", each).select("UserID", "change.*").groupBy("UserID", "second")
-                .agg(F.sum("step").alias("step"), F.sum("revenue").alias("revenue")))
+        return store(rows.select("UserID", each).select("UserID", "change.*").groupBy("UserID", "second")
+                     .agg(F.sum("step").alias("step"), F.sum("revenue").alias("revenue")))
 
     second, none = F.col("second"), F.lit(0)
     touches = steps(shown, (second, F.col("n"), F.col("revenue")), (second + span, -F.col("n"), none))
-    sales = (running_total(touches, ["UserID"], day, ["second"], F.col("step"), "touches").where(F.col("revenue") > 0)
-             .select("UserID", "second", (F.col("revenue").cast("double") / F.col("touches")).cast("decimal(38,16)").alias("share")))
+    sales = store(running_total(touches, ["UserID"], day, ["second"], F.col("step"), "touches").where(F.col("revenue") > 0)
+                  .select("UserID", "second", (F.col("revenue").cast("double") / F.col("touches")).cast("decimal(38,16)").alias("share")))
     shares = steps(sales.unionByName(shown.select("UserID", "second", none.cast("decimal(38,16)").alias("share"))),
                    (F.when(F.col("share") > 0, second - span + 1).otherwise(second), F.col("share"), none),
                    (second + 1, -F.col("share"), none))

@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 
 from adstar.operators import audience as AU
+from adstar.sources.warehouse import stored_rows
 from tests.test_brute_force import events_frame
 
 NOON = dt.datetime(2024, 12, 20, 12)
@@ -49,6 +50,15 @@ def test_revenue_attribution_brute_force(spark):
     assert sum(v[2] for v in got.values()) == pytest.approx(float(sum(v[1] for v in got.values())))
 
 
+def test_revenue_attribution_computes_its_steps_once(spark, capsys):
+    events = events_frame(spark, [("a", 1, 1, NOON, "M", 1, False, None, 0), ("b", 1, 2, NOON, "M", 1, True, NOON, 8)])
+    with stored_rows(spark) as store:
+        result = AU.revenue_attribution(events, store=store)
+        result.explain()
+        assert "ExistingRDD" not in capsys.readouterr().out
+        assert {r.CampaignID: r.attributed_revenue for r in result.collect()} == {1: 4.0, 2: 4.0}
+
+
 def test_serving_candidates(spark):
     day = dt.date(2024, 12, 30)
     users = spark.createDataFrame([(1, 30, "india"), (2, 31, "India"), (3, 30, "UK"), (4, 30, None)],

@@ -226,14 +226,16 @@ def withdraw_delivery(spark: SparkSession, wh: Warehouse, raw_events: DataFrame,
     spark.createDataFrame([(delivery_date,)], "day string").write.mode("append").parquet(record)
     gone = F.broadcast(spark.read.parquet(record).distinct())
     dated = raw_events.withColumn("day", day)
-    touched = (dated.where(F.col("day") == delivery_date).select(canonical_event_id("EventID").alias("EventID"))
-               .where("EventID is not null").distinct())
-    others = (dated.join(gone, "day", "left_anti").withColumn("id", canonical_event_id("EventID"))
-              .join(touched.withColumnRenamed("EventID", "id"), "id", "left_semi"))
-    accepted, _ = N.accept_events(N.parse_event_rows(others), wh.table("Users"), wh.table("Campaigns"))
-    kept = wh.table("AdEvents").join(touched, "EventID", "left_anti").select(*N.EVENT_COLUMNS)
     run_id = new_run_id()
-    rows = write_counted(kept.unionByName(accepted.select(*N.EVENT_COLUMNS)), wh.run_path(run_id, "AdEvents"))
+    with stored_rows(spark) as store:
+        # Stored, so that both joins know how few they are and leave the other events in place.
+        touched = store(dated.where(F.col("day") == delivery_date).select(canonical_event_id("EventID").alias("EventID"))
+                        .where("EventID is not null").distinct())
+        others = store(dated.join(gone, "day", "left_anti").withColumn("id", canonical_event_id("EventID"))
+                       .join(touched.withColumnRenamed("EventID", "id"), "id", "left_semi"))
+        accepted, _ = N.accept_events(N.parse_event_rows(others), wh.table("Users"), wh.table("Campaigns"))
+        kept = wh.table("AdEvents").join(touched, "EventID", "left_anti").select(*N.EVENT_COLUMNS)
+        rows = write_counted(kept.unionByName(accepted.select(*N.EVENT_COLUMNS)), wh.run_path(run_id, "AdEvents"))
     wh.publish(run_id, {"AdEvents": rows})
     return wh.table("AdEvents")
 

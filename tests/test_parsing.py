@@ -4,6 +4,8 @@ import datetime as dt
 import re
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from adstar.functions import parsing as P
 from adstar.operators.normalize import parse_event_rows
 from adstar.streaming.ingest import RAW_EVENTS_SCHEMA
@@ -39,6 +41,16 @@ def test_event_ids(spark):
     assert got == [canon, canon, canon, canon, None, None, None, None]
 
 
+def test_event_ids_need_no_regular_expression(spark, capsys):
+    """It took most of the time of parsing an impression."""
+    digits = "0000000000004000800000000000000a"
+    assert parse(spark, P.canonical_event_id, [
+        "urn:uuid:{" + digits + "}", "{" + digits, digits + "}", "urn:uuid:urn:uuid:" + digits, "{urn:uuid:" + digits + "}",
+        digits[:-1] + "g", digits + "\n", "é" * 32, "{", "", "-"]) == [digits] + [None] * 10
+    spark.range(1).select(P.canonical_event_id(F.col("id").cast("string"))).explain()
+    assert "RLIKE" not in capsys.readouterr().out
+
+
 def test_amounts(spark):
     got = parse(spark, P.amount, ["1.5e3", "abc", "1.0000005", "n/a", "Infinity", "-2",
                                   ".5", "5.", None, "1e40", "0.0000004"])

@@ -77,11 +77,12 @@ def load_exports(spark: SparkSession, exports: DataFrame, event_lines: DataFrame
                  run_id: str | None = None) -> LoadResult:
     """As :func:`load_dataset`, from whole CSV files of campaigns and users and
     the lines of event text files."""
-    campaigns, odd_campaigns = split_exports(exports, "campaigns", RAW_CAMPAIGN_COLUMNS)
-    users, odd_users = split_exports(exports, "users", RAW_USER_COLUMNS)
-    return _load(spark, _with_rejects(N.normalize_campaigns(campaigns), odd_campaigns),
-                 _with_rejects(N.normalize_users(users), odd_users),
-                 lambda *parents: N.normalize_event_lines(event_lines, *parents), root, run_id)
+    with stored_rows(spark) as store:
+        campaigns, odd_campaigns = split_exports(exports, "campaigns", RAW_CAMPAIGN_COLUMNS, store)
+        users, odd_users = split_exports(exports, "users", RAW_USER_COLUMNS, store)
+        return _load(spark, _with_rejects(N.normalize_campaigns(campaigns), odd_campaigns),
+                     _with_rejects(N.normalize_users(users), odd_users),
+                     lambda *parents: N.normalize_event_lines(event_lines, *parents), root, run_id)
 
 
 def _with_rejects(result: N.Normalized, misshapen: DataFrame) -> N.Normalized:

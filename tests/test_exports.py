@@ -6,6 +6,7 @@ import datetime as dt
 import io
 import json
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from adstar.operators import quality as Q
 from adstar.plans import history as H
 from adstar.plans import load as L
 from adstar.sources.csv_exports import split_exports
+from adstar.sources.warehouse import stored_rows
 
 HEADER = "UserID,Age,Gender,Location,Interests,SignupDate\n"
 
@@ -33,6 +35,18 @@ def test_records_and_fields_follow_csv_quoting(spark):
     assert [(r["line_no"], r["line"]) for r in misshapen.orderBy("line_no").collect()] == [(5, "one\r\n"), (6, "1,2,3\r\n")]
 
 
+def test_files_are_cut_once(spark, capsys):
+    files = exports(spark, {"t/1.csv": "a\n1\n2,3\n"})
+    split_exports(files, "t", ["a"])[0].explain()
+    carried = re.search(r"Generate posexplode\(records#\d+\), \[(.*?)\]", capsys.readouterr().out)[1]
+    assert "records" not in carried  # else every record holds its whole file
+    with stored_rows(spark) as store:
+        raw, misshapen = split_exports(files, "t", ["a"], store)
+        raw.join(misshapen, "source_file").explain()
+        assert "regexp_extract_all" not in capsys.readouterr().out
+        assert [r["a"] for r in raw.collect()] == ["1"] and [r["line"] for r in misshapen.collect()] == ["2,3\n"]
+
+
 def test_exports_read_as_the_csv_module_reads_them(spark, data_root):
     files = spark.read.parquet(os.path.join(data_root, "sf0.01", "csv_exports.parquet"))
     columns = ["UserID", "Location", "Interests"]

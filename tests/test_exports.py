@@ -12,9 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from adstar import jobs
+from adstar.operators import normalize as N
 from adstar.operators import quality as Q
 from adstar.plans import history as H
 from adstar.plans import load as L
+from adstar.schemas import RAW_CAMPAIGN_COLUMNS, RAW_USER_COLUMNS
 from adstar.sources.csv_exports import split_exports
 from adstar.sources.warehouse import stored_rows
 
@@ -47,6 +49,19 @@ def test_files_are_cut_once(spark, capsys):
         assert [r["a"] for r in raw.collect()] == ["1"] and [r["line"] for r in misshapen.collect()] == ["2,3\n"]
 
 
+def test_event_lines_are_split_once(spark, capsys):
+    lines = spark.createDataFrame([("f", 0, "EventID,UserID"), ("f", 1, "x"), ("f", 2, "x,1")],
+                                  "file_name string, line_no bigint, line string")
+    users = N.normalize_users(split_exports(exports(spark, {"u/1.csv": HEADER}), "u", RAW_USER_COLUMNS)[0])
+    campaigns = N.normalize_campaigns(split_exports(exports(spark, {"c/1.csv": "CampaignID\n"}), "c", RAW_CAMPAIGN_COLUMNS)[0])
+    with stored_rows(spark) as store:
+        rejected = N.normalize_event_lines(lines, users, campaigns, store).rejected
+        rejected.explain()
+        assert "ExistingRDD" not in capsys.readouterr().out
+        assert sorted((r["line"], r["reason"]) for r in rejected.collect()) == [
+            ("x", "field count differs from header"), ("x,1", "EventID is not a UUID")]
+
+
 def test_exports_read_as_the_csv_module_reads_them(spark, data_root):
     files = spark.read.parquet(os.path.join(data_root, "sf0.01", "csv_exports.parquet"))
     columns = ["UserID", "Location", "Interests"]
